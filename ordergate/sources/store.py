@@ -60,6 +60,11 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _jvm_fs(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, hpath, _ = _jvm_fs(spark, path)
     return bool(fs.exists(hpath))
