@@ -33,7 +33,7 @@ ORDER_DECISION_COLUMNS = [
     "change_id",
     "target_id",
     "order_id",
-    F.col("stored_shipped_at").alias("stored_shipped_at"),
+    "stored_shipped_at",
     "changed_columns",
     "reason",
     "accepted",

@@ -93,7 +93,7 @@ def write_once(df: DataFrame, target: str, partition_by: list[str] | None = None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt)
-    return attempt
+    return committed_attempt(spark, target) or attempt
 
 
 def read_committed(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
