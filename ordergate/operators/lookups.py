@@ -8,11 +8,10 @@ strategies are used, chosen per dimension:
   catalog is bounded by design): the skewed side never shuffles.
 * **salted shuffle join** for a dimension that grows with the data (stored
   orders).  Keys holding a large share of the probe rows (one busy order may
-  hold a third of a feed) are found with a partially aggregated count; only
-  those keys are split across ``salt_buckets`` tasks, and only their parent
-  rows are replicated.  The hot-key set is bounded by ``max_hot_keys`` by
-  construction (each hot key holds at least ``1 / max_hot_keys`` of the rows),
-  so broadcasting it is safe.
+  hold a third of a feed) are found first with a partially aggregated count
+  (at most ``max_hot_keys`` of them, the most frequent); only those keys are
+  split across ``salt_buckets`` tasks, and only their parent rows are
+  replicated.  With no hot key the join is a plain shuffle join.
 
 Both keep the probe row when nothing matches, so a missing parent can be
 reported instead of dropped.  A NULL key never matches.
@@ -48,21 +47,22 @@ def _project_dim(dim: DataFrame, key: str, columns: dict[str, str], found: str |
     return dim.select(*cols)
 
 
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS, min_rows: int = MIN_HOT_ROWS) -> DataFrame:
-    """Keys of ``df`` holding at least ``max(min_rows, rows / max_hot_keys)`` rows.
+def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS, min_rows: int = MIN_HOT_ROWS) -> list:
+    """The keys of ``df`` holding at least ``min_rows`` rows, most frequent
+    first, at most ``max_hot_keys`` of them.
 
     The count per key is partially aggregated before its shuffle, so a hot key
-    costs one row per map task.  The result has at most ``max_hot_keys`` rows.
+    costs one row per map task, and only the top ``max_hot_keys`` counts reach
+    the driver.  Any key holding at least ``1 / max_hot_keys`` of all rows is
+    among them, since no more than ``max_hot_keys`` keys can.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
-    threshold = F.greatest(F.lit(min_rows), F.ceil(total / F.lit(max_hot_keys)))
-    return (
+    counts = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("__rows"))
-        .where(F.col("__rows") >= threshold)
-        .select(F.col(key).alias(f"__hotkey_{key}"), F.lit(True).alias(HOT))
+        .where(F.col("__rows") >= min_rows)
     )
+    return [row[0] for row in counts.orderBy(F.col("__rows").desc()).limit(max_hot_keys).collect()]
 
 
 def lookup(
@@ -87,9 +87,9 @@ def lookup(
     be unique in ``dim``.
 
     ``broadcast=None`` checks the projected dimension's row count and
-    broadcasts it when it fits; ``False`` always uses the salted shuffle join.
-    ``salt_by`` lists columns of ``df`` that spread a hot key's rows across
-    buckets (default: every column of ``df``).
+    broadcasts it when it fits; ``False`` uses a shuffle join on the key in
+    which hot keys are salted.  ``salt_by`` lists columns of ``df`` that
+    spread a hot key's rows across buckets (default: every column of ``df``).
     """
     marker = found or FOUND
     projected = _project_dim(dim, dim_key, columns, marker)
@@ -102,25 +102,28 @@ def lookup(
         joined = df.join(F.broadcast(projected), F.col(on) == F.col(dim_key_col), "left")
     else:
         hot = hot_keys(df, on, max_hot_keys, min_hot_rows)
-        hot_key_col = f"__hotkey_{on}"
-        salt_cols = salt_by or df.columns
-        salted = df.join(F.broadcast(hot), F.col(on) == F.col(hot_key_col), "left").withColumn(
-            SALT,
-            F.when(F.col(HOT), F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))).otherwise(F.lit(0)),
-        ).drop(hot_key_col, HOT)
-        # Hot parents are replicated once per bucket; all others once.
-        dim_hot = projected.join(F.broadcast(hot), F.col(dim_key_col) == F.col(hot_key_col), "left")
-        replicated = dim_hot.withColumn(
-            DIM_SALT,
-            F.explode(
-                F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        ).drop(hot_key_col, HOT)
-        joined = salted.join(
-            replicated,
-            (F.col(on) == F.col(dim_key_col)) & (F.col(SALT) == F.col(DIM_SALT)),
-            "left",
-        ).drop(DIM_SALT, SALT)
+        if not hot:
+            joined = df.join(projected, F.col(on) == F.col(dim_key_col), "left")
+        else:
+            salt_cols = salt_by or df.columns
+            salted = df.withColumn(
+                SALT,
+                F.when(F.col(on).isin(hot), F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))).otherwise(F.lit(0)),
+            )
+            # Parents of hot keys are replicated once per bucket; all others once.
+            replicated = projected.withColumn(
+                DIM_SALT,
+                F.explode(
+                    F.when(F.col(dim_key_col).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
+                        F.array(F.lit(0))
+                    )
+                ),
+            )
+            joined = salted.join(
+                replicated,
+                (F.col(on) == F.col(dim_key_col)) & (F.col(SALT) == F.col(DIM_SALT)),
+                "left",
+            ).drop(DIM_SALT, SALT)
 
     joined = joined.drop(dim_key_col).withColumn(marker, F.coalesce(F.col(marker), F.lit(False)))
     if found is None:

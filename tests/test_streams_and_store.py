@@ -126,8 +126,7 @@ def test_salted_lookup_equals_plain_join(spark):
     assert sorted(salted.select("change_id", "order_id", "v", "found").collect()) == sorted(
         plain.select("change_id", "order_id", "v", "found").collect()
     )
-    hot = lookups.hot_keys(df, "order_id", max_hot_keys=4, min_rows=10).collect()
-    assert [r[0] for r in hot] == [1]
+    assert lookups.hot_keys(df, "order_id", max_hot_keys=4, min_rows=10) == [1]
 
 
 def _plan(df) -> str:
