@@ -45,6 +45,12 @@ def still_on_sale(sale_end: Column, as_of: Column, nulls: str = "sql") -> Column
     return on_sale
 
 
+def not_removable(shipped_at: Column, sale_end: Column, as_of: Column, nulls: str = "sql") -> Column:
+    """A line may not be removed: its order shipped, or its product is still
+    on sale at the clock (the delete guard's two refusals in one test)."""
+    return already_shipped(shipped_at) | still_on_sale(sale_end, as_of, nulls)
+
+
 def already_shipped(shipped_at: Column) -> Column:
     """An order is locked once it has a ship date."""
     return shipped_at.isNotNull()

@@ -40,6 +40,19 @@ def start_of_day(ts: Column | str) -> Column:
     return ts.cast("date").cast("timestamp_ntz")
 
 
+def elapsed(start: Column | str, end: Column | str) -> Column:
+    """``end - start`` as a day-time interval; may be negative or hold part
+    of a day."""
+    start = F.col(start) if isinstance(start, str) else start
+    end = F.col(end) if isinstance(end, str) else end
+    return end - start
+
+
+def add_interval(ts: Column | str, delta: Column) -> Column:
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return ts + delta
+
+
 def add_days(ts: Column | str, days: int) -> Column:
     """Add whole days and keep the time of day."""
     ts = F.col(ts) if isinstance(ts, str) else ts

@@ -10,10 +10,49 @@ A table is an immutable DataFrame; applying changes yields the next snapshot:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def set_columns(df: DataFrame, assignments: dict) -> DataFrame:
+    """Assign several columns at once, each keeping the column's current type
+    (a NULL literal stays typed, so a union with the stored table still
+    lines up)."""
+    types = dict(df.dtypes)
+    return df.withColumns(
+        {name: (expr.cast(types[name]) if name in types else expr) for name, expr in assignments.items()}
+    )
+
+
+def select_by_key(df: DataFrame, key: str, value, columns: list[str]) -> DataFrame:
+    """The rows whose ``key`` equals ``value``, projected to ``columns``; the
+    filter reaches the Parquet scan as a pushed-down predicate."""
+    return df.where(F.col(key) == F.lit(value)).select(*columns)
+
+
+def conform_table(df: DataFrame, schema, max_lengths: dict[str, int] | None = None, required: list[str] | None = None):
+    """Hold rows to a table's declared types and limits.
+
+    Returns ``(conforming, violations)``: rows are cast to ``schema`` by
+    name (``DataFrame.to``); a row breaks the table when a ``required``
+    column is NULL or a text column is longer than its limit, counted in
+    characters.  ``violations`` carries a ``problems`` array per row.
+    """
+    typed = df.to(schema)
+    checks = []
+    for c in required or []:
+        checks.append(F.when(F.col(c).isNull(), F.lit(f"missing:{c}")))
+    for c, limit in (max_lengths or {}).items():
+        checks.append(F.when(F.char_length(c) > limit, F.lit(f"too_long:{c}")))
+    if not checks:
+        return typed, typed.limit(0).withColumn("problems", F.array().cast("array<string>"))
+    flagged = typed.withColumn("problems", F.array_compact(F.array(*checks)))
+    return (
+        flagged.where(F.size("problems") == 0).drop("problems"),
+        flagged.where(F.size("problems") > 0),
+    )
+
+
 def distinct_changes(feed: DataFrame, keys: list[str]) -> DataFrame:
     """Count a redelivered change once.
 
@@ -89,9 +128,3 @@ def check_primary_key(df: DataFrame, keys: list[str], existing: DataFrame | None
 def repeated_ids(df: DataFrame, key: str, name: str = "rows") -> DataFrame:
     """Id values held by two or more rows, with their row count."""
     return key_counts(df.where(F.col(key).isNotNull()), key, name).where(F.col(name) >= 2)
-
-
-def previous_in_order(df: DataFrame, partition: list[str], order: str, value: str, name: str) -> DataFrame:
-    """The value of the previous row in ``order`` within ``partition``."""
-    w = Window.partitionBy(*partition).orderBy(order)
-    return df.withColumn(name, F.lag(value).over(w))

@@ -131,6 +131,37 @@ def lookup(
     return joined
 
 
+class MissingParent(ValueError):
+    """Raised when a required parent row is missing and the job must fail."""
+
+
+def lookup_required(
+    df: DataFrame,
+    dim: DataFrame,
+    on: str,
+    dim_key: str,
+    columns: dict[str, str],
+    found: str,
+    on_missing: str = "quarantine",
+    **options,
+) -> DataFrame:
+    """A lookup whose parent must exist.
+
+    ``on_missing="quarantine"`` keeps the row with ``found`` false so the
+    caller can set it aside; ``"error"`` fails the job when any row has no
+    parent.  A parent whose looked-up values are NULL is still found.
+    """
+    if on_missing not in ("quarantine", "error"):
+        raise ValueError(f"on_missing must be 'quarantine' or 'error', got {on_missing!r}")
+    joined = lookup(df, dim, on, dim_key, columns, found, **options)
+    if on_missing == "error":
+        joined = joined.where(
+            F.when(~F.col(found), F.raise_error(F.concat(F.lit(f"no parent row for {on} = "), F.col(on).cast("string"))))
+            .otherwise(F.lit(True))
+        )
+    return joined
+
+
 def attach_scalar(df: DataFrame, value: Column, name: str) -> DataFrame:
     """Make one aggregate value available to every row.
 

@@ -50,6 +50,16 @@ def classify(df: DataFrame, rules: list[Rule], ok: str = OK) -> DataFrame:
     return df.withColumn("reason", reason_of(rules, ok)).withColumn("accepted", F.col("reason") == F.lit(ok))
 
 
+def fail_on_missing(decisions: DataFrame, on_missing: str = "quarantine") -> DataFrame:
+    """With ``on_missing="error"`` a change whose product or order is missing
+    fails the job; with ``"quarantine"`` it is only set aside."""
+    if on_missing not in ("quarantine", "error"):
+        raise ValueError(f"on_missing must be 'quarantine' or 'error', got {on_missing!r}")
+    if on_missing == "quarantine":
+        return decisions
+    return require_none(decisions, F.col("reason").isin(*MISSING_REASONS), "a change refers to a missing product or order")
+
+
 def split_decisions(decisions: DataFrame, on_reject: str = "block") -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split decisions into (applied, logged, quarantined).
 

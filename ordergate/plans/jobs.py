@@ -127,14 +127,24 @@ def line_insert_audit(decisions: DataFrame, logged_at, on_reject: str = "block")
     return A.to_audit(exploded, F.col("__event"), logged_at)
 
 
-def line_insert_changes(t: ShopTables, as_of=None, on_reject: str = "block") -> JobResult:
-    decisions = guards.guard_line_inserts(line_feed(t, "insert"), t.products, t.shop_orders)
+def line_insert_decisions(t: ShopTables, on_missing: str = "quarantine") -> DataFrame:
+    return R.fail_on_missing(guards.guard_line_inserts(line_feed(t, "insert"), t.products, t.shop_orders), on_missing)
+
+
+def line_insert_outputs(t: ShopTables, decisions: DataFrame, as_of=None, on_reject: str = "block") -> JobResult:
+    """The lines snapshot and audit rows that decided line inserts give."""
     applied, _, quarantined = R.split_decisions(decisions, on_reject)
     lines = C.apply_inserts(t.order_lines, applied.select(*LINE_COLUMNS))
     audit = line_insert_audit(decisions, clock(clock_value(as_of)), on_reject)
     return JobResult(decisions, lines, audit, quarantined)
 
 
+def line_insert_changes(
+    t: ShopTables, as_of=None, on_reject: str = "block", on_missing: str = "quarantine"
+) -> JobResult:
+    return line_insert_outputs(t, line_insert_decisions(t, on_missing), as_of, on_reject)
+
+
 def log_created_lines(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """One ``line_created`` row per proposed line insert (no guard), with the
     stored order's date when the order exists."""
@@ -153,9 +163,14 @@ def log_created_lines(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     return A.to_audit(feed, F.lit(A.LINE_CREATED), clock(clock_value(as_of)))
 
 
+def materialize(decisions: DataFrame, target: str) -> DataFrame:
+    """Write decisions once and read them back, so the snapshot and the audit
+    rows derived from them do not recompute the lookups."""
+    return store.write_table(decisions, target, decisions.schema)
+
+
 def _finish(spark, out: str, result: JobResult, table_name: str, table_schema, existing_audit: DataFrame) -> DataFrame:
     """Write the next snapshot and the audit rows; return the batch's rows."""
-    store.write_once(result.decisions, f"{out}/decisions")
     store.write_once(result.table, f"{out}/{table_name}")
     batch = store.write_table(result.audit, f"{out}/audit_batch", schemas.ORDER_AUDIT)
     store.write_once(store.append_new_keys(batch, existing_audit, AUDIT_KEY), f"{out}/order_audit_appended")
@@ -163,12 +178,18 @@ def _finish(spark, out: str, result: JobResult, table_name: str, table_schema, e
 
 
 def insert_order_lines(
-    spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None, on_reject: str = "block"
+    spark: SparkSession,
+    data_dir: str,
+    as_of=None,
+    out_dir: str | None = None,
+    on_reject: str = "block",
+    on_missing: str = "quarantine",
 ) -> DataFrame:
     """Guard, apply and log a batch of proposed line inserts."""
     t = tables(spark, data_dir)
     out = output_folder(spark, "insert_order_lines", out_dir)
-    result = line_insert_changes(t, as_of, on_reject)
+    decisions = materialize(line_insert_decisions(t, on_missing), f"{out}/decisions")
+    result = line_insert_outputs(t, decisions, as_of, on_reject)
     return _finish(spark, out, result, "order_lines", schemas.ORDER_LINES, t.order_audit)
 
 
@@ -191,12 +212,24 @@ def line_delete_audit(decisions: DataFrame, logged_at) -> DataFrame:
     return A.to_audit(logged, event, logged_at)
 
 
-def line_delete_changes(t: ShopTables, as_of=None, nulls: str = "sql", on_reject: str = "block") -> JobResult:
+def line_delete_decisions(t: ShopTables, as_of=None, nulls: str = "sql", on_missing: str = "quarantine") -> DataFrame:
     now = clock(clock_value(as_of))
-    decisions = guards.guard_line_deletes(line_feed(t, "delete"), t.products, t.shop_orders, now, nulls)
+    return R.fail_on_missing(
+        guards.guard_line_deletes(line_feed(t, "delete"), t.products, t.shop_orders, now, nulls), on_missing
+    )
+
+
+def line_delete_outputs(t: ShopTables, decisions: DataFrame, as_of=None, on_reject: str = "block") -> JobResult:
+    """The lines snapshot and audit rows that decided line deletes give."""
     applied, _, quarantined = R.split_decisions(decisions, on_reject)
     lines = C.apply_deletes(t.order_lines, applied, ["line_id"])
-    return JobResult(decisions, lines, line_delete_audit(decisions, now), quarantined)
+    return JobResult(decisions, lines, line_delete_audit(decisions, clock(clock_value(as_of))), quarantined)
+
+
+def line_delete_changes(
+    t: ShopTables, as_of=None, nulls: str = "sql", on_reject: str = "block", on_missing: str = "quarantine"
+) -> JobResult:
+    return line_delete_outputs(t, line_delete_decisions(t, as_of, nulls, on_missing), as_of, on_reject)
 
 
 def delete_order_lines(
@@ -206,11 +239,13 @@ def delete_order_lines(
     out_dir: str | None = None,
     nulls: str = "sql",
     on_reject: str = "block",
+    on_missing: str = "quarantine",
 ) -> DataFrame:
     """Guard, apply and log a batch of proposed line deletes."""
     t = tables(spark, data_dir)
     out = output_folder(spark, "delete_order_lines", out_dir)
-    result = line_delete_changes(t, as_of, nulls, on_reject)
+    decisions = materialize(line_delete_decisions(t, as_of, nulls, on_missing), f"{out}/decisions")
+    result = line_delete_outputs(t, decisions, as_of, on_reject)
     return _finish(spark, out, result, "order_lines", schemas.ORDER_LINES, t.order_audit)
 
 
@@ -224,7 +259,8 @@ def delete_order_lines_log_only(spark: SparkSession, data_dir: str, out_dir: str
     but the lines are removed anyway.  Returns the lines snapshot."""
     t = tables(spark, data_dir)
     out = output_folder(spark, "delete_order_lines_log_only", out_dir)
-    result = line_delete_changes(t, on_reject="log_only")
+    decisions = materialize(line_delete_decisions(t), f"{out}/decisions")
+    result = line_delete_outputs(t, decisions, on_reject="log_only")
     _finish(spark, out, result, "order_lines", schemas.ORDER_LINES, t.order_audit)
     return store.read_committed(spark, f"{out}/order_lines", schemas.ORDER_LINES)
 
@@ -260,9 +296,18 @@ def order_update_audit(decisions: DataFrame, logged_at) -> DataFrame:
     )
 
 
-def order_update_changes(t: ShopTables, as_of=None, nulls: str = "sql", on_reject: str = "block") -> JobResult:
-    feed = order_change_feed(t)
-    decisions = guards.guard_order_updates(feed, t.shop_orders, nulls)
+def order_update_decisions(t: ShopTables, nulls: str = "sql", on_missing: str = "quarantine") -> DataFrame:
+    return R.fail_on_missing(guards.guard_order_updates(order_change_feed(t), t.shop_orders, nulls), on_missing)
+
+
+def order_update_changes(
+    t: ShopTables, as_of=None, nulls: str = "sql", on_reject: str = "block", on_missing: str = "quarantine"
+) -> JobResult:
+    return order_update_outputs(t, order_update_decisions(t, nulls, on_missing), as_of, on_reject)
+
+
+def order_update_outputs(t: ShopTables, decisions: DataFrame, as_of=None, on_reject: str = "block") -> JobResult:
+    """The orders snapshot and audit rows that decided order updates give."""
     applied, _, quarantined = R.split_decisions(decisions, on_reject)
     last = C.last_per_key(applied.select("change_id", "target_id", *schemas.ORDER_COLUMNS), "target_id", "change_id")
     orders = C.apply_updates(t.shop_orders, last.select("target_id", *schemas.ORDER_COLUMNS), "order_id", "target_id")
@@ -276,11 +321,13 @@ def update_orders(
     out_dir: str | None = None,
     nulls: str = "sql",
     on_reject: str = "block",
+    on_missing: str = "quarantine",
 ) -> DataFrame:
     """Guard, apply and log a batch of full-row order updates."""
     t = tables(spark, data_dir)
     out = output_folder(spark, "update_orders", out_dir)
-    result = order_update_changes(t, as_of, nulls, on_reject)
+    decisions = materialize(order_update_decisions(t, nulls, on_missing), f"{out}/decisions")
+    result = order_update_outputs(t, decisions, as_of, on_reject)
     return _finish(spark, out, result, "shop_orders", schemas.SHOP_ORDERS, t.order_audit)
 
 
@@ -295,7 +342,8 @@ def update_orders_log_only(spark: SparkSession, data_dir: str, out_dir: str | No
     stored order is applied, refusals only logged.  Returns the orders."""
     t = tables(spark, data_dir)
     out = output_folder(spark, "update_orders_log_only", out_dir)
-    result = order_update_changes(t, on_reject="log_only")
+    decisions = materialize(order_update_decisions(t), f"{out}/decisions")
+    result = order_update_outputs(t, decisions, on_reject="log_only")
     _finish(spark, out, result, "shop_orders", schemas.SHOP_ORDERS, t.order_audit)
     return store.read_committed(spark, f"{out}/shop_orders", schemas.SHOP_ORDERS)
 
@@ -320,20 +368,19 @@ def apply_change_batch(spark: SparkSession, data_dir: str, as_of=None, out_dir:
     orders = store.write_table(orders, f"{out}/1-new-orders/shop_orders", schemas.SHOP_ORDERS)
     t1 = t.with_table("shop_orders", orders)
 
-    inserted = line_insert_changes(t1, as_of)
+    inserted = line_insert_outputs(t1, materialize(line_insert_decisions(t1), f"{out}/2-line-inserts/decisions"), as_of)
     lines = store.write_table(inserted.table, f"{out}/2-line-inserts/order_lines", schemas.ORDER_LINES)
-    audit2 = store.write_table(inserted.audit, f"{out}/2-line-inserts/audit", schemas.ORDER_AUDIT)
     t2 = t1.with_table("order_lines", lines)
 
-    deleted = line_delete_changes(t2, as_of)
+    deleted = line_delete_outputs(t2, materialize(line_delete_decisions(t2, as_of), f"{out}/3-line-deletes/decisions"), as_of)
     store.write_once(deleted.table, f"{out}/3-line-deletes/order_lines")
-    audit3 = store.write_table(deleted.audit, f"{out}/3-line-deletes/audit", schemas.ORDER_AUDIT)
 
-    updated = order_update_changes(t1, as_of)
+    updated = order_update_outputs(t1, materialize(order_update_decisions(t1), f"{out}/4-order-updates/decisions"), as_of)
     store.write_once(updated.table, f"{out}/4-order-updates/shop_orders")
-    audit4 = store.write_table(updated.audit, f"{out}/4-order-updates/audit", schemas.ORDER_AUDIT)
 
-    batch = audit2.unionByName(audit3).unionByName(audit4)
+    batch = store.write_table(
+        inserted.audit.unionByName(deleted.audit).unionByName(updated.audit), f"{out}/audit_batch", schemas.ORDER_AUDIT
+    )
     store.write_once(store.append_new_keys(batch, t.order_audit, AUDIT_KEY), f"{out}/order_audit_appended")
     return batch
 
