@@ -117,7 +117,13 @@ def check_primary_key(df: DataFrame, keys: list[str], existing: DataFrame | None
         counts.where(~any_null & (F.col("rows") >= 2)).withColumn("problem", F.lit("repeated_key")),
     ]
     if existing is not None:
-        stored = existing.select(*keys).where(~any_null).dropDuplicates(keys)
+        stored = existing.select(*keys)
+        if len(keys) == 1:
+            # Only stored keys within the batch's key range can collide; the
+            # bounds reach the Parquet scan.
+            lo, hi = df.agg(F.min(keys[0]), F.max(keys[0])).first()
+            stored = stored.where(F.col(keys[0]).between(F.lit(lo), F.lit(hi))) if lo is not None else stored.limit(0)
+        stored = stored.where(~any_null).dropDuplicates(keys)
         parts.append(counts.where(~any_null).join(stored, on=keys, how="left_semi").withColumn("problem", F.lit("existing_key")))
     result = parts[0]
     for p in parts[1:]:

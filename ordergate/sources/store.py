@@ -20,6 +20,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS = "_SUCCESS"
@@ -35,13 +36,15 @@ def _jvm_fs(spark: SparkSession, path: str):
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a private folder is
-    created and registered as the checkpoint folder.
+    Only a local session that names none gets a private folder, registered as
+    its checkpoint folder; a cluster session must name a shared one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster, or pass out_dir")
         root = tempfile.mkdtemp(prefix="ordergate-")
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -110,11 +113,27 @@ def write_table(df: DataFrame, target: str, schema: T.StructType) -> DataFrame:
     return read_committed(df.sparkSession, target, schema)
 
 
-def append_new_keys(new_rows: DataFrame, existing: DataFrame, keys: list[str]) -> DataFrame:
+def within_key_range(existing: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Rows of ``existing`` whose ``key`` lies within the batch's key range.
+
+    The range is read first (one small aggregate) and applied as literal
+    bounds, so the filter reaches the Parquet scan and skips row groups whose
+    statistics fall outside it: a batch is checked against the part of a
+    large table it can collide with, not the whole of it.
+    """
+    lo, hi = batch.agg(F.min(key), F.max(key)).first()
+    if lo is None:
+        return existing.limit(0)
+    return existing.where(F.col(key).between(F.lit(lo), F.lit(hi)))
+
+
+def append_new_keys(new_rows: DataFrame, existing: DataFrame, keys: list[str], range_key: str | None = "change_id") -> DataFrame:
     """Rows of ``new_rows`` whose key is not yet in ``existing``.
 
-    An anti join on the key (a shuffle on the key, or a broadcast when the
-    optimizer sees a small side) makes an append idempotent.  Rows within
-    ``new_rows`` are assumed unique on the key.
+    An anti join on the key makes an append idempotent.  The stored side is
+    first narrowed to the batch's ``range_key`` range (pushed down to the
+    scan).  Rows within ``new_rows`` are assumed unique on the key.
     """
+    if range_key in keys and range_key in existing.columns:
+        existing = within_key_range(existing, new_rows, range_key)
     return new_rows.join(existing.select(*keys).dropDuplicates(keys), on=keys, how="left_anti")

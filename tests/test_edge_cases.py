@@ -1,4 +1,7 @@
-"""Hand-written rows for every boundary and NULL case of the guards."""
+"""Hand-written rows for every boundary and NULL case of the guards.
+
+All orders, products and changes here are made up for the tests.
+"""
 
 from __future__ import annotations
 
