@@ -82,6 +82,31 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.option("pathGlobFilter", name).load(parent)
 
 
+def arrival_instant(col: str = "arrived_at") -> F.Column:
+    """An NTZ arrival time as a zone-free event-time instant (same epoch
+    microseconds), usable as a watermark column."""
+    micros = ((F.col(col) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).cast("decimal(20,6)") * 1000000).cast("long")
+    return F.timestamp_micros(micros)
+
+
+def distinct_feed(feed: DataFrame, keys: list[str], redelivery_horizon: str | None = None) -> DataFrame:
+    """Drop redelivered copies of a change across micro-batches.
+
+    Without a horizon every id is kept in state, which is exact for any
+    redelivery delay.  With ``redelivery_horizon`` (e.g. ``"7 days"``, the
+    longest delay between two copies of a change) the state is bounded by a
+    watermark on arrival time and ids older than the horizon are forgotten.
+    """
+    if redelivery_horizon is None:
+        return feed.dropDuplicates(keys)
+    return (
+        feed.withColumn("__arrival", arrival_instant())
+        .withWatermark("__arrival", redelivery_horizon)
+        .dropDuplicatesWithinWatermark(keys)
+        .drop("__arrival")
+    )
+
+
 def event_clock(col: str = "event_at") -> F.Column:
     """A change's own clock: its event time cut to whole seconds."""
     return whole_seconds(F.col(col))
@@ -155,13 +180,14 @@ def _line_guard_stream(
     job: str,
     out_dir: str | None,
     max_files_per_trigger,
+    redelivery_horizon: str | None = None,
 ) -> DataFrame:
     """Guard and log line changes of one kind as they arrive."""
     out = output_folder(spark, job, out_dir)
     t = tables(spark, data_dir)
     products, orders = t.products, t.shop_orders
     feed = read_stream(spark, table_path(data_dir, "line_changes"), schemas.LINE_CHANGES, max_files_per_trigger)
-    distinct = feed.where(F.col("op") == op).dropDuplicates(["change_id"])
+    distinct = distinct_feed(feed.where(F.col("op") == op), ["change_id"], redelivery_horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -182,35 +208,56 @@ def _line_guard_stream(
     return read_batches(spark, f"{out}/audit", schemas.ORDER_AUDIT)
 
 
-def stream_line_inserts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def stream_line_inserts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None, redelivery_horizon=None
+) -> DataFrame:
     """Guard and log proposed line inserts as they arrive; accepted lines are
     appended to the lines store."""
-    return _line_guard_stream(spark, data_dir, "insert", "stream_line_inserts", out_dir, max_files_per_trigger)
+    return _line_guard_stream(
+        spark, data_dir, "insert", "stream_line_inserts", out_dir, max_files_per_trigger, redelivery_horizon
+    )
 
 
-def stream_line_deletes(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def stream_line_deletes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None, redelivery_horizon=None
+) -> DataFrame:
     """Guard and log proposed line deletes as they arrive."""
-    return _line_guard_stream(spark, data_dir, "delete", "stream_line_deletes", out_dir, max_files_per_trigger)
+    return _line_guard_stream(
+        spark, data_dir, "delete", "stream_line_deletes", out_dir, max_files_per_trigger, redelivery_horizon
+    )
 
 
-def stream_audit_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def stream_audit_sink(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None, redelivery_horizon=None
+) -> DataFrame:
     """Append audit rows from a stream so that each event lands exactly once:
     retried copies are dropped by key, and the file sink commits each
     micro-batch exactly once through its checkpoint."""
     out = output_folder(spark, "stream_audit_sink", out_dir)
     feed = read_stream(spark, table_path(data_dir, "order_audit"), schemas.ORDER_AUDIT, max_files_per_trigger)
-    run_available(feed.dropDuplicates(AUDIT_KEY), f"{out}/_checkpoint", f"{out}/order_audit")
+    if redelivery_horizon is None:
+        distinct = feed.dropDuplicates(AUDIT_KEY)
+    else:
+        distinct = (
+            feed.withColumn("__logged", arrival_instant("logged_at"))
+            .withWatermark("__logged", redelivery_horizon)
+            .dropDuplicatesWithinWatermark(AUDIT_KEY)
+            .drop("__logged")
+        )
+    run_available(distinct, f"{out}/_checkpoint", f"{out}/order_audit")
     return spark.read.schema(schemas.ORDER_AUDIT).parquet(f"{out}/order_audit")
 
 
-def stream_decision_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+def stream_decision_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None, redelivery_horizon=None
+) -> DataFrame:
     """Line change decisions per op, event hour and reason, kept up to date
     as changes arrive (late arrivals count in their event hour)."""
     out = output_folder(spark, "stream_decision_counts", out_dir)
     t = tables(spark, data_dir)
     products, orders = t.products, t.shop_orders
     feed = read_stream(spark, table_path(data_dir, "line_changes"), schemas.LINE_CHANGES, max_files_per_trigger)
-    distinct = feed.dropDuplicates(["change_id"])
+    distinct = distinct_feed(feed, ["change_id"], redelivery_horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         inserts = guards.guard_line_inserts(batch.where(F.col("op") == "insert"), products, orders)
