@@ -1,7 +1,8 @@
 """Data-quality and audit reports over the stored tables and change feeds.
 
-All are aggregations: counts per key are reduced map-side before their
-shuffle, so a hot key costs one partial row per task.
+Counts per key are partial aggregations, reduced map-side before their
+shuffle, so a hot key costs one partial row per task; the row-level checks
+are single scans.
 """
 
 from __future__ import annotations
@@ -159,3 +160,35 @@ def order_audit_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
             "refused_events"
         ),
     )
+
+
+def order_lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders that break the lifecycle the change rules maintain: a
+    missing order date, a ship date before the order date, a receipt before
+    the shipment or without one, a confirmation code on an unshipped order.
+    One row per order and problem."""
+    o = tables(spark, data_dir).shop_orders
+    problems = F.array_compact(
+        F.array(
+            F.when(F.col("ordered_at").isNull(), F.lit("missing_order_date")),
+            F.when(F.col("shipped_at") < F.col("ordered_at"), F.lit("shipped_before_ordered")),
+            F.when(F.col("received_at") < F.col("shipped_at"), F.lit("received_before_shipped")),
+            F.when(F.col("received_at").isNotNull() & F.col("shipped_at").isNull(), F.lit("received_without_shipment")),
+            F.when(F.col("confirmation_code").isNotNull() & F.col("shipped_at").isNull(), F.lit("code_without_shipment")),
+        )
+    )
+    return o.select("order_id", F.explode(problems).alias("problem"))
+
+
+def sale_window_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose sale window cannot be judged as written: a sale end
+    before the sale start, or a missing sale start.  A missing sale end means
+    the sale never ends and is not a violation."""
+    p = tables(spark, data_dir).products
+    problems = F.array_compact(
+        F.array(
+            F.when(F.col("sale_end") < F.col("sale_start"), F.lit("ends_before_start")),
+            F.when(F.col("sale_start").isNull(), F.lit("missing_sale_start")),
+        )
+    )
+    return p.select("product_id", F.explode(problems).alias("problem"))

@@ -152,3 +152,18 @@ def test_guard_plans_stay_in_the_jvm_and_prune_columns(spark, small_dir):
     formatted = decisions.guard_line_inserts(spark, small_dir)._jdf.queryExecution().toString()
     assert "EqualTo(op,insert)" in formatted
     assert "product_name" not in formatted.split("== Physical Plan ==")[1]
+
+
+def test_audit_append_reads_only_the_batch_id_range(spark, small_dir):
+    t = jobs.tables(spark, small_dir)
+    batch = jobs.line_insert_changes(t).audit
+    plan = _plan(store.append_new_keys(batch, t.order_audit, ["event_type", "change_id"]))
+    audit_scan = [line for line in plan.splitlines() if "order_audit.parquet" in line]
+    assert audit_scan and all("GreaterThanOrEqual(change_id" in line for line in audit_scan)
+
+
+def test_product_lookup_is_broadcast_after_its_size_check(spark, small_dir):
+    from ordergate.plans import decisions
+
+    plan = _plan(decisions.guard_line_inserts(spark, small_dir))
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
