@@ -9,9 +9,10 @@ strategies are used, chosen per dimension:
 * **salted shuffle join** for a dimension that grows with the data (stored
   orders).  Keys holding a large share of the probe rows (one busy order may
   hold a third of a feed) are found first with a partially aggregated count
-  (at most ``max_hot_keys`` of them, the most frequent); only those keys are
-  split across ``salt_buckets`` tasks, and only their parent rows are
-  replicated.  With no hot key the join is a plain shuffle join.
+  (at most ``max_hot_keys`` of them, the most frequent); each is split into
+  buckets of about ``rows_per_bucket`` rows, so the split grows with the
+  key, and only those keys' parent rows are replicated.  With no hot key the
+  join is a plain shuffle join.
 
 Both keep the probe row when nothing matches, so a missing parent can be
 reported instead of dropped.  A NULL key never matches.
@@ -32,7 +33,10 @@ BROADCAST_MAX_ROWS = 2_000_000
 # Salting parameters for joins to a dimension that grows with the data.
 MAX_HOT_KEYS = 1000
 MIN_HOT_ROWS = 50_000
-SALT_BUCKETS = 64
+# A hot key is split into one bucket per ``ROWS_PER_BUCKET`` of its rows,
+# at least two and at most ``MAX_SALT_BUCKETS``.
+ROWS_PER_BUCKET = 1_000_000
+MAX_SALT_BUCKETS = 65_536
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -47,9 +51,9 @@ def _project_dim(dim: DataFrame, key: str, columns: dict[str, str], found: str |
     return dim.select(*cols)
 
 
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS, min_rows: int = MIN_HOT_ROWS) -> list:
-    """The keys of ``df`` holding at least ``min_rows`` rows, most frequent
-    first, at most ``max_hot_keys`` of them.
+def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS, min_rows: int = MIN_HOT_ROWS) -> list[tuple]:
+    """``(key, rows)`` for the keys of ``df`` holding at least ``min_rows``
+    rows, most frequent first, at most ``max_hot_keys`` of them.
 
     The count per key is partially aggregated before its shuffle, so a hot key
     costs one row per map task, and only the top ``max_hot_keys`` counts reach
@@ -62,7 +66,12 @@ def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS, min_rows
         .agg(F.count(F.lit(1)).alias("__rows"))
         .where(F.col("__rows") >= min_rows)
     )
-    return [row[0] for row in counts.orderBy(F.col("__rows").desc()).limit(max_hot_keys).collect()]
+    return [(row[0], row[1]) for row in counts.orderBy(F.col("__rows").desc()).limit(max_hot_keys).collect()]
+
+
+def salt_buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_SALT_BUCKETS) -> int:
+    """Buckets for a hot key: enough that each holds about ``rows_per_bucket``."""
+    return max(2, min(max_buckets, -(-rows // rows_per_bucket)))
 
 
 def lookup(
@@ -75,7 +84,7 @@ def lookup(
     *,
     broadcast: bool | None = None,
     salt_by: list[str] | None = None,
-    salt_buckets: int = SALT_BUCKETS,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
     max_hot_keys: int = MAX_HOT_KEYS,
     min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
@@ -88,8 +97,9 @@ def lookup(
 
     ``broadcast=None`` checks the projected dimension's row count and
     broadcasts it when it fits; ``False`` uses a shuffle join on the key in
-    which hot keys are salted.  ``salt_by`` lists columns of ``df`` that
-    spread a hot key's rows across buckets (default: every column of ``df``).
+    which each hot key is split into buckets of about ``rows_per_bucket``
+    rows.  ``salt_by`` lists columns of ``df`` that spread a hot key's rows
+    across its buckets (default: every column of ``df``).
     """
     marker = found or FOUND
     projected = _project_dim(dim, dim_key, columns, marker)
@@ -105,19 +115,19 @@ def lookup(
         if not hot:
             joined = df.join(projected, F.col(on) == F.col(dim_key_col), "left")
         else:
+            # Bucket count per hot key, as a map literal of at most
+            # ``max_hot_keys`` entries; every other key has one bucket.
+            pairs = []
+            for key, rows in hot:
+                pairs += [F.lit(key), F.lit(salt_buckets_for(rows, rows_per_bucket))]
+            buckets = F.create_map(*pairs)
             salt_cols = salt_by or df.columns
-            salted = df.withColumn(
-                SALT,
-                F.when(F.col(on).isin(hot), F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets))).otherwise(F.lit(0)),
-            )
+            probe_buckets = F.coalesce(F.element_at(buckets, F.col(on)), F.lit(1))
+            salted = df.withColumn(SALT, F.pmod(F.xxhash64(*salt_cols), probe_buckets.cast("long")))
             # Parents of hot keys are replicated once per bucket; all others once.
+            dim_buckets = F.coalesce(F.element_at(buckets, F.col(dim_key_col)), F.lit(1))
             replicated = projected.withColumn(
-                DIM_SALT,
-                F.explode(
-                    F.when(F.col(dim_key_col).isin(hot), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(
-                        F.array(F.lit(0))
-                    )
-                ),
+                DIM_SALT, F.explode(F.sequence(F.lit(0).cast("long"), (dim_buckets - 1).cast("long")))
             )
             joined = salted.join(
                 replicated,

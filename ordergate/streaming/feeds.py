@@ -351,12 +351,22 @@ def _stateful_order_stream(
     feed_schema: T.StructType,
     key: str,
     id_col: str,
-    decide: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame, DataFrame | None]],
+    decide: Callable[[DataFrame, DataFrame], DataFrame],
+    outputs: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]],
     decision_cols: list[str],
     decision_schema: T.StructType,
     out_dir: str | None,
     max_files_per_trigger,
 ) -> DataFrame:
+    """Run a replay per micro-batch against the orders as the previous
+    micro-batch left them.
+
+    Each micro-batch reads the newest committed snapshot before its own id,
+    flags late changes, decides the rest, and writes (once, under its id) the
+    flagged rows, the decisions, the per-key arrival summary, the next orders
+    snapshot and any audit rows; the decisions folder is written last and
+    marks the micro-batch done.
+    """
     out = output_folder(spark, job, out_dir)
     start = tables(spark, data_dir).shop_orders
     feed = read_stream(spark, table_path(data_dir, feed_name), feed_schema, max_files_per_trigger)
@@ -367,27 +377,27 @@ def _stateful_order_stream(
             return
         orders = latest_version(spark, f"{out}/orders", batch_id, schemas.SHOP_ORDERS) or start
         progress = latest_version(spark, f"{out}/progress", batch_id, PROGRESS_SCHEMA)
-        batch = batch.persist()
-        flagged = late_in_stream(batch, progress, key, id_col)
-        late = flagged.where(F.col("late")).withColumn("reason", F.lit(R.LATE)).withColumn("accepted", F.lit(False))
-        decided, new_orders, audit = decide(flagged.where(~F.col("late")).drop("late", "overtaken_by"), orders)
-        store.write_once(next_progress(batch, progress, key, id_col), batch_folder(f"{out}/progress", batch_id))
+        flagged_df = late_in_stream(batch, progress, key, id_col)
+        flagged = store.write_table(flagged_df, batch_folder(f"{out}/_flagged", batch_id), flagged_df.schema)
+        decided_df = decide(flagged.where(~F.col("late")).drop("late", "overtaken_by"), orders)
+        decided = store.write_table(decided_df, batch_folder(f"{out}/_decided", batch_id), decided_df.schema)
+        new_orders, audit = outputs(decided, orders)
+        store.write_once(next_progress(flagged, progress, key, id_col), batch_folder(f"{out}/progress", batch_id))
         store.write_once(new_orders, batch_folder(f"{out}/orders", batch_id))
         if audit is not None:
             store.write_once(audit, batch_folder(f"{out}/audit", batch_id))
+        late = flagged.where(F.col("late")).withColumn("reason", F.lit(R.LATE)).withColumn("accepted", F.lit(False))
         store.write_once(
             decided.select(*decision_cols).unionByName(late.select(*decision_cols)),
             batch_folder(f"{out}/decisions", batch_id),
         )
-        batch.unpersist()
 
     run_available(distinct, f"{out}/_checkpoint", per_batch)
     return read_batches(spark, f"{out}/decisions", decision_schema)
 
 
-def _decide_updates(changes: DataFrame, orders: DataFrame):
-    decided = RP.replay_order_changes(changes, orders)
-    new_orders = RP.apply_last_images(orders, changes, decided)
+def _update_outputs(decided: DataFrame, orders: DataFrame):
+    new_orders = RP.apply_last_images(orders, decided, decided)
     with_date = lookups.lookup(
         decided,
         orders,
@@ -397,7 +407,7 @@ def _decide_updates(changes: DataFrame, orders: DataFrame):
         broadcast=False,
         salt_by=["change_id"],
     )
-    return decided, new_orders, jobs.order_update_audit(with_date, event_clock())
+    return new_orders, jobs.order_update_audit(with_date, event_clock())
 
 
 def stream_order_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
@@ -412,7 +422,8 @@ def stream_order_updates(spark: SparkSession, data_dir: str, out_dir: str | None
         schemas.ORDER_CHANGES,
         "target_id",
         "change_id",
-        _decide_updates,
+        RP.replay_order_changes,
+        _update_outputs,
         ["change_id", "target_id", "reason", "accepted"],
         DECISION_SCHEMA,
         out_dir,
@@ -420,9 +431,8 @@ def stream_order_updates(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def _decide_patches(patches: DataFrame, orders: DataFrame):
-    decided = RP.replay_order_patches(patches, orders)
-    return decided, RP.apply_patches(orders, decided), None
+def _patch_outputs(decided: DataFrame, orders: DataFrame):
+    return RP.apply_patches(orders, decided), None
 
 
 def stream_order_patches(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
@@ -436,7 +446,8 @@ def stream_order_patches(spark: SparkSession, data_dir: str, out_dir: str | None
         schemas.ORDER_PATCHES,
         "order_id",
         "seq",
-        _decide_patches,
+        RP.replay_order_patches,
+        _patch_outputs,
         ["seq", "order_id", "set_col", "reason", "accepted"],
         PATCH_DECISION_SCHEMA,
         out_dir,

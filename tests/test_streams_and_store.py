@@ -130,13 +130,17 @@ def test_salted_lookup_equals_plain_join(spark):
     dim = spark.createDataFrame([(k, f"v{k}") for k in range(1, 16)], "order_id bigint, v string")
     salted = lookups.lookup(
         df, dim, "order_id", "order_id", {"v": "v"}, "found", broadcast=False, salt_by=["change_id"],
-        min_hot_rows=10, max_hot_keys=4, salt_buckets=8,
+        min_hot_rows=10, max_hot_keys=4, rows_per_bucket=40,
     )
     plain = df.join(dim.withColumn("found", F.lit(True)), "order_id", "left").fillna({"found": False})
     assert sorted(salted.select("change_id", "order_id", "v", "found").collect()) == sorted(
         plain.select("change_id", "order_id", "v", "found").collect()
     )
-    assert lookups.hot_keys(df, "order_id", max_hot_keys=4, min_rows=10) == [1]
+    assert lookups.hot_keys(df, "order_id", max_hot_keys=4, min_rows=10) == [(1, 300)]
+    assert lookups.salt_buckets_for(300, 40) == 8 and lookups.salt_buckets_for(5, 40) == 2
+    # The hot key's rows spread over its 8 buckets.
+    spread = df.where("order_id = 1").select(F.pmod(F.xxhash64("change_id"), F.lit(8)).alias("b")).distinct().count()
+    assert spread == 8
 
 
 def _plan(df) -> str:
