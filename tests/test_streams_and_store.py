@@ -171,3 +171,38 @@ def test_product_lookup_is_broadcast_after_its_size_check(spark, small_dir):
 
     plan = _plan(decisions.guard_line_inserts(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
+
+
+def _half_feed(split_dir: str, feed: str) -> tuple[str, list[str]]:
+    """A copy of the split tables whose ``feed`` folder holds only its first
+    half of files; returns the copy and the files still to arrive."""
+    dst = tempfile.mkdtemp(prefix="ordergate-half-")
+    for name in os.listdir(split_dir):
+        src = os.path.join(split_dir, name)
+        if name == f"{feed}.parquet":
+            continue
+        if os.path.isdir(src):
+            shutil.copytree(src, os.path.join(dst, name))
+        else:
+            shutil.copy(src, os.path.join(dst, name))
+    source = os.path.join(split_dir, f"{feed}.parquet")
+    files = sorted(os.listdir(source))
+    os.makedirs(os.path.join(dst, f"{feed}.parquet"))
+    for f in files[: len(files) // 2]:
+        shutil.copy(os.path.join(source, f), os.path.join(dst, f"{feed}.parquet", f))
+    return dst, [os.path.join(source, f) for f in files[len(files) // 2 :]]
+
+
+@pytest.mark.parametrize(
+    "name,feed", [("stream_line_inserts", "line_changes"), ("stream_order_patches", "order_patches"), ("stream_audit_sink", "order_audit")]
+)
+def test_stream_resumes_after_a_stop(spark, small_dir, split_dir, name, feed, out_dir):
+    half, later = _half_feed(split_dir, feed)
+    run = getattr(feeds, name)
+    first = run(spark, half, out_dir=out_dir, max_files_per_trigger=1).count()
+    for path in later:
+        shutil.copy(path, os.path.join(half, f"{feed}.parquet", os.path.basename(path)))
+    result = run(spark, half, out_dir=out_dir, max_files_per_trigger=1)
+    assert result.count() > first
+    problem = oracle.diff(result, reference_sql(name), small_dir)
+    assert problem is None, problem
