@@ -34,10 +34,19 @@ def split_copy(src_dir: str, parts: int) -> str:
         os.makedirs(folder)
         step = -(-table.num_rows // parts)
         for i in range(parts):
-            pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
+            path = os.path.join(folder, f"part-{i:03d}.parquet")
+            pq.write_table(table.slice(i * step, step), path)
+            _landed(path, i)
     return dst
 
 
+def _landed(path: str, order: int) -> None:
+    """Give a feed file a modification time in landing order: the file
+    stream source takes files by modification time, as they arrive."""
+    stamp = 1_700_000_000 + order * 60
+    os.utime(path, (stamp, stamp))
+
+
 @pytest.fixture(scope="module")
 def split_dir(small_dir):
     return split_copy(small_dir, 4)
@@ -188,8 +197,9 @@ def _half_feed(split_dir: str, feed: str) -> tuple[str, list[str]]:
     source = os.path.join(split_dir, f"{feed}.parquet")
     files = sorted(os.listdir(source))
     os.makedirs(os.path.join(dst, f"{feed}.parquet"))
-    for f in files[: len(files) // 2]:
+    for i, f in enumerate(files[: len(files) // 2]):
         shutil.copy(os.path.join(source, f), os.path.join(dst, f"{feed}.parquet", f))
+        _landed(os.path.join(dst, f"{feed}.parquet", f), i)
     return dst, [os.path.join(source, f) for f in files[len(files) // 2 :]]
 
 
@@ -200,8 +210,10 @@ def test_stream_resumes_after_a_stop(spark, small_dir, split_dir, name, feed, ou
     half, later = _half_feed(split_dir, feed)
     run = getattr(feeds, name)
     first = run(spark, half, out_dir=out_dir, max_files_per_trigger=1).count()
-    for path in later:
-        shutil.copy(path, os.path.join(half, f"{feed}.parquet", os.path.basename(path)))
+    for i, path in enumerate(later):
+        target = os.path.join(half, f"{feed}.parquet", os.path.basename(path))
+        shutil.copy(path, target)
+        _landed(target, 100 + i)
     result = run(spark, half, out_dir=out_dir, max_files_per_trigger=1)
     assert result.count() > first
     problem = oracle.diff(result, reference_sql(name), small_dir)
