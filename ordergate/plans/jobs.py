@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate import schemas
@@ -25,6 +25,7 @@ from ordergate.functions.timefns import clock
 from ordergate.operators import audit as A
 from ordergate.operators import changes as C
 from ordergate.operators import guards
+from ordergate.operators.lookups import lookup
 from ordergate.operators import rules as R
 from ordergate.plans.common import (
     AUDIT_KEY,
@@ -54,14 +55,14 @@ class JobResult:
 # --- new orders ----------------------------------------------------------
 
 
-def stamp(new_orders: DataFrame, as_of) -> DataFrame:
-    """Stamp proposed orders: the clock becomes the order date; ship date,
-    receipt date and confirmation code are cleared whatever the client sent.
-    Every other column passes through with its type."""
-    now = F.col(as_of) if isinstance(as_of, str) and as_of in new_orders.columns else as_of
+def stamp(new_orders: DataFrame, as_of: Column) -> DataFrame:
+    """Stamp proposed orders: the clock (a column, so a stream can use each
+    order's own event time) becomes the order date; ship date, receipt date
+    and confirmation code are cleared whatever the client sent.  Every other
+    column passes through with its type."""
     return new_orders.withColumns(
         {
-            "ordered_at": now.cast("timestamp_ntz"),
+            "ordered_at": as_of.cast("timestamp_ntz"),
             "shipped_at": F.lit(None).cast("timestamp_ntz"),
             "received_at": F.lit(None).cast("timestamp_ntz"),
             "confirmation_code": F.lit(None).cast("string"),
@@ -149,8 +150,6 @@ def log_created_lines(spark: SparkSession, data_dir: str, as_of=None) -> DataFra
     """One ``line_created`` row per proposed line insert (no guard), with the
     stored order's date when the order exists."""
     t = tables(spark, data_dir)
-    from ordergate.operators.lookups import lookup
-
     feed = lookup(
         line_feed(t, "insert"),
         t.shop_orders,

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ordergate import schemas
 from ordergate.functions.timefns import clock, interval_seconds, interval_text, start_of_day
 from ordergate.operators import rebase as RB
+from ordergate.operators.lookups import attach_scalar
 from ordergate.operators.rules import require_none
 from ordergate.plans.common import clock_value, output_folder, tables
 from ordergate.sources import store
@@ -62,10 +63,14 @@ def rebase_dataset_dates(spark: SparkSession, data_dir: str, as_of=None, out_dir
     shift = RB.compute_shift(t.shop_orders, clock_value(as_of))
     orders = store.write_table(RB.rebase_order_dates(t.shop_orders, shift), f"{out}/shop_orders", schemas.SHOP_ORDERS)
     products = store.write_table(RB.rebase_sale_windows(t.products, shift), f"{out}/products", schemas.PRODUCTS)
-    products_shifted = products.select(F.count(F.lit(1))).scalar()
-    return orders.agg(F.count(F.lit(1)).alias("orders_shifted")).select(
+    counted = attach_scalar(
+        orders.agg(F.count(F.lit(1)).alias("orders_shifted")),
+        products.select(F.count(F.lit(1))).scalar(),
+        "products_shifted",
+    )
+    return counted.select(
         F.lit(shift.seconds).cast("decimal(18,6)").alias("delta_seconds"),
         F.lit(shift.message()).alias("message"),
         "orders_shifted",
-        products_shifted.alias("products_shifted"),
+        "products_shifted",
     )
