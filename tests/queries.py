@@ -2,15 +2,8 @@
 
 from __future__ import annotations
 
-from ordergate.plans import decisions, jobs, rebase, replays, reports, rules
-from ordergate.streaming import feeds
-
-MODULES = [decisions, jobs, rebase, reports, replays, rules, feeds]
+from ordergate.plans.registry import QUERIES
 
 
 def query_function(name: str):
-    for module in MODULES:
-        fn = getattr(module, name, None)
-        if callable(fn):
-            return fn
-    raise KeyError(name)
+    return QUERIES[name]

@@ -84,3 +84,16 @@ def test_column_helpers(spark):
     assert row["d"] == dt.datetime(2026, 1, 2)
     assert row["a"] == dt.datetime(2027, 2, 16, 13, 5)
     assert row["e"] == dt.timedelta(days=1, hours=13, minutes=5)
+
+
+def test_replay_with_one_update_per_order_equals_the_guard(spark, small_dir):
+    from ordergate.operators import guards, replay
+    from pyspark.sql import Window
+
+    t = tables(spark, small_dir)
+    first = order_change_feed(t).withColumn(
+        "__n", F.row_number().over(Window.partitionBy("target_id").orderBy("change_id"))
+    ).where("__n = 1").drop("__n")
+    replayed = {r["change_id"]: r["reason"] for r in replay.replay_order_changes(first, t.shop_orders).collect()}
+    guarded = {r["change_id"]: r["reason"] for r in guards.guard_order_updates(first, t.shop_orders).collect()}
+    assert replayed == guarded and len(replayed) > 0
