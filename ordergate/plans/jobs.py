@@ -50,6 +50,9 @@ class JobResult:
     table: DataFrame
     audit: DataFrame
     quarantined: DataFrame | None = None
+    # For inserts, the rows added to the table: a job writes only these and
+    # the table after it is the stored folder plus the appended folder.
+    appended: DataFrame | None = None
 
 
 # --- new orders ----------------------------------------------------------
@@ -101,9 +104,8 @@ def ingest_new_orders(spark: SparkSession, data_dir: str, as_of=None, out_dir: s
     t = tables(spark, data_dir)
     out = output_folder(spark, "ingest_new_orders", out_dir)
     accepted, refused, orders = new_order_changes(t, as_of)
-    accepted = store.write_table(accepted, f"{out}/accepted_orders", schemas.SHOP_ORDERS)
+    accepted = store.write_table(accepted, f"{out}/shop_orders_appended", schemas.SHOP_ORDERS)
     store.write_once(refused, f"{out}/refused_orders")
-    store.write_once(C.apply_inserts(t.shop_orders, accepted), f"{out}/shop_orders")
     return accepted
 
 
@@ -135,9 +137,10 @@ def line_insert_decisions(t: ShopTables, on_missing: str = "quarantine") -> Data
 def line_insert_outputs(t: ShopTables, decisions: DataFrame, as_of=None, on_reject: str = "block") -> JobResult:
     """The lines snapshot and audit rows that decided line inserts give."""
     applied, _, quarantined = R.split_decisions(decisions, on_reject)
-    lines = C.apply_inserts(t.order_lines, applied.select(*LINE_COLUMNS))
+    appended = applied.select(*LINE_COLUMNS)
+    lines = C.apply_inserts(t.order_lines, appended)
     audit = line_insert_audit(decisions, clock(clock_value(as_of)), on_reject)
-    return JobResult(decisions, lines, audit, quarantined)
+    return JobResult(decisions, lines, audit, quarantined, appended)
 
 
 def line_insert_changes(
@@ -169,8 +172,15 @@ def materialize(decisions: DataFrame, target: str) -> DataFrame:
 
 
 def _finish(spark, out: str, result: JobResult, table_name: str, table_schema, existing_audit: DataFrame) -> DataFrame:
-    """Write the next snapshot and the audit rows; return the batch's rows."""
-    store.write_once(result.table, f"{out}/{table_name}")
+    """Write the table change and the audit rows; return the batch's rows.
+
+    An insert batch writes only its appended rows (the stored table is not
+    copied); other batches write the next snapshot of the table.
+    """
+    if result.appended is not None:
+        store.write_once(result.appended, f"{out}/{table_name}_appended")
+    else:
+        store.write_once(result.table, f"{out}/{table_name}")
     batch = store.write_table(result.audit, f"{out}/audit_batch", schemas.ORDER_AUDIT)
     store.write_once(store.append_new_keys(batch, existing_audit, AUDIT_KEY), f"{out}/order_audit_appended")
     return batch
@@ -362,14 +372,16 @@ def apply_change_batch(spark: SparkSession, data_dir: str, as_of=None, out_dir:
     t = tables(spark, data_dir)
     out = output_folder(spark, "apply_change_batch", out_dir)
 
-    _, refused, orders = new_order_changes(t, as_of)
+    # Appends write only the appended rows; the next step reads the stored
+    # table and the appended folder together.
+    accepted, refused, _ = new_order_changes(t, as_of)
     store.write_once(refused, f"{out}/1-new-orders/refused_orders")
-    orders = store.write_table(orders, f"{out}/1-new-orders/shop_orders", schemas.SHOP_ORDERS)
-    t1 = t.with_table("shop_orders", orders)
+    new_orders = store.write_table(accepted, f"{out}/1-new-orders/shop_orders_appended", schemas.SHOP_ORDERS)
+    t1 = t.with_table("shop_orders", C.apply_inserts(t.shop_orders, new_orders))
 
     inserted = line_insert_outputs(t1, materialize(line_insert_decisions(t1), f"{out}/2-line-inserts/decisions"), as_of)
-    lines = store.write_table(inserted.table, f"{out}/2-line-inserts/order_lines", schemas.ORDER_LINES)
-    t2 = t1.with_table("order_lines", lines)
+    new_lines = store.write_table(inserted.appended, f"{out}/2-line-inserts/order_lines_appended", schemas.ORDER_LINES)
+    t2 = t1.with_table("order_lines", C.apply_inserts(t1.order_lines, new_lines))
 
     deleted = line_delete_outputs(t2, materialize(line_delete_decisions(t2, as_of), f"{out}/3-line-deletes/decisions"), as_of)
     store.write_once(deleted.table, f"{out}/3-line-deletes/order_lines")

@@ -35,8 +35,10 @@ def test_ingest_accounts_for_every_distinct_row(spark, small_dir, out_dir):
     distinct = tables(spark, small_dir).order_inserts.dropDuplicates().count()
     assert accepted.count() + refused.count() == distinct
     assert refused.where(F.size("causes") == 0).count() == 0
-    stored = spark.read.parquet(store.committed_attempt(spark, f"{out_dir}/shop_orders"))
-    assert stored.count() == stored.select("order_id").distinct().count()
+    appended = spark.read.parquet(store.committed_attempt(spark, f"{out_dir}/shop_orders_appended"))
+    after = tables(spark, small_dir).shop_orders.unionByName(appended)
+    assert appended.count() == accepted.count()
+    assert after.count() == after.select("order_id").distinct().count()
 
 
 def _write(folder, name, rows, schema):
