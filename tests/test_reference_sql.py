@@ -22,7 +22,23 @@ def test_query_matches_reference_sql(spark, small_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["guard_line_inserts", "guard_line_deletes", "guard_order_updates_strict", "orders_after_updates", "decision_summary"],
+    [
+        "guard_line_inserts",
+        "guard_line_deletes",
+        "guard_order_updates_strict",
+        "orders_after_updates",
+        "decision_summary",
+        "ingest_new_orders",
+        "apply_change_batch",
+        "replay_order_patches",
+        "replay_order_changes",
+        "orders_after_patch_replay",
+        "late_order_patches",
+        "stream_line_inserts",
+        "stream_order_updates",
+        "conform_audit",
+        "orphan_references",
+    ],
 )
 def test_query_matches_reference_sql_on_odd_rows(spark, test_data_dir, name):
     odd = os.path.join(test_data_dir, "odd")
