@@ -11,7 +11,7 @@ from ordergate.operators.changes import distinct_changes
 from ordergate.sources import store
 from ordergate.sources.tables import ShopTables
 
-# The clock the batch jobs judge changes by unless a caller passes another:
+# The clock the batch jobs decide changes by unless a caller passes another:
 # the close of the change window the shop's batch covers.
 DEFAULT_CLOCK = "2026-07-01 09:30:00"
 
