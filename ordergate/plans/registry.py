@@ -65,4 +65,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_decision_counts": feeds.stream_decision_counts,
     "order_lifecycle_violations": reports.order_lifecycle_violations,
     "sale_window_violations": reports.sale_window_violations,
+    "order_total_mismatches": reports.order_total_mismatches,
 }

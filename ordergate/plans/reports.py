@@ -192,3 +192,19 @@ def sale_window_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     return p.select("product_id", F.explode(problems).alias("problem"))
+
+
+def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored orders whose protected money columns disagree: goods, freight
+    and tax do not add up to the order total.  Orders missing any of the four
+    amounts are not judged.  ``difference`` is the total minus the sum."""
+    o = tables(spark, data_dir).shop_orders
+    parts = F.col("goods_total") + F.col("freight_total") + F.col("tax")
+    return o.where(parts != F.col("order_total")).select(
+        "order_id",
+        "goods_total",
+        "freight_total",
+        "tax",
+        "order_total",
+        (F.col("order_total") - parts).cast("decimal(18,2)").alias("difference"),
+    )
