@@ -44,6 +44,18 @@ def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
+class DuplicateParentKey(ValueError):
+    """Raised when a looked-up parent key occurs more than once."""
+
+
+def require_unique_key(dim: DataFrame, key: str) -> None:
+    """Fail when ``key`` repeats in a (bounded) dimension, since a lookup
+    would then return a change more than once."""
+    repeated = dim.groupBy(key).agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).limit(1).collect()
+    if repeated:
+        raise DuplicateParentKey(f"{key} = {repeated[0][0]} occurs {repeated[0][1]} times in the looked-up table")
+
+
 def _project_dim(dim: DataFrame, key: str, columns: dict[str, str], found: str | None) -> DataFrame:
     cols = [F.col(key).alias(f"__dimkey_{key}")]
     cols += [F.col(src).alias(out) for out, src in columns.items()]
@@ -107,6 +119,9 @@ def lookup(
 
     if broadcast is None:
         broadcast = fits_broadcast(projected)
+        if broadcast:
+            # Proven small, so proving its key unique is cheap too.
+            require_unique_key(projected, dim_key_col)
 
     if broadcast:
         joined = df.join(F.broadcast(projected), F.col(on) == F.col(dim_key_col), "left")

@@ -282,3 +282,12 @@ def test_delete_job_removes_only_accepted_lines(spark):
     texts = {r["change_id"]: r["description"] for r in result.audit.collect()}
     assert texts[2] == "Produto 2 não pode ser removido do pedido 10"
     assert texts[1] == "Produto 1 removido do pedido 10"
+
+
+def test_repeated_product_key_fails_the_lookup(spark):
+    from ordergate.operators.lookups import DuplicateParentKey
+
+    products = products_df(spark, [(1, "2099-01-01 00:00:00"), (1, "1999-01-01 00:00:00")])
+    orders = orders_df(spark, [order_row(10, "2000-01-01 00:00:00")])
+    with pytest.raises(DuplicateParentKey):
+        guards.guard_line_inserts(requests_df(spark, [(1, 10, 1)]), products, orders)
