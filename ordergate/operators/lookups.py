@@ -39,8 +39,26 @@ ROWS_PER_BUCKET = 1_000_000
 MAX_SALT_BUCKETS = 65_536
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+# Session settings that override the defaults above for one deployment.
+SETTINGS = {
+    "broadcast_max_rows": ("ordergate.lookup.broadcastMaxRows", BROADCAST_MAX_ROWS),
+    "max_hot_keys": ("ordergate.lookup.maxHotKeys", MAX_HOT_KEYS),
+    "min_hot_rows": ("ordergate.lookup.minHotRows", MIN_HOT_ROWS),
+    "rows_per_bucket": ("ordergate.lookup.rowsPerBucket", ROWS_PER_BUCKET),
+}
+
+
+def setting(df: DataFrame, name: str, given: int | None) -> int:
+    """An explicit argument, else the session's setting, else the default."""
+    if given is not None:
+        return given
+    key, default = SETTINGS[name]
+    return int(df.sparkSession.conf.get(key, str(default)))
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     """Prove a (projected) dimension small enough to broadcast by counting it."""
+    max_rows = setting(dim, "broadcast_max_rows", max_rows)
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
@@ -63,7 +81,7 @@ def _project_dim(dim: DataFrame, key: str, columns: dict[str, str], found: str |
     return dim.select(*cols)
 
 
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS, min_rows: int = MIN_HOT_ROWS) -> list[tuple]:
+def hot_keys(df: DataFrame, key: str, max_hot_keys: int | None = None, min_rows: int | None = None) -> list[tuple]:
     """``(key, rows)`` for the keys of ``df`` holding at least ``min_rows``
     rows, most frequent first, at most ``max_hot_keys`` of them.
 
@@ -72,6 +90,8 @@ def hot_keys(df: DataFrame, key: str, max_hot_keys: int = MAX_HOT_KEYS, min_rows
     the driver.  Any key holding at least ``1 / max_hot_keys`` of all rows is
     among them, since no more than ``max_hot_keys`` keys can.
     """
+    max_hot_keys = setting(df, "max_hot_keys", max_hot_keys)
+    min_rows = setting(df, "min_hot_rows", min_rows)
     counts = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -96,9 +116,9 @@ def lookup(
     *,
     broadcast: bool | None = None,
     salt_by: list[str] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_hot_keys: int = MAX_HOT_KEYS,
-    min_hot_rows: int = MIN_HOT_ROWS,
+    rows_per_bucket: int | None = None,
+    max_hot_keys: int | None = None,
+    min_hot_rows: int | None = None,
 ) -> DataFrame:
     """Attach ``columns`` (``{output_name: dim_column}``) of the dim row whose
     ``dim_key`` equals ``df[on]``; a missing parent gives NULLs.
@@ -111,7 +131,8 @@ def lookup(
     broadcasts it when it fits; ``False`` uses a shuffle join on the key in
     which each hot key is split into buckets of about ``rows_per_bucket``
     rows.  ``salt_by`` lists columns of ``df`` that spread a hot key's rows
-    across its buckets (default: every column of ``df``).
+    across its buckets (default: every column of ``df``).  Thresholds not
+    given come from the session settings in :data:`SETTINGS`, else defaults.
     """
     marker = found or FOUND
     projected = _project_dim(dim, dim_key, columns, marker)
@@ -132,6 +153,7 @@ def lookup(
         else:
             # Bucket count per hot key, as a map literal of at most
             # ``max_hot_keys`` entries; every other key has one bucket.
+            rows_per_bucket = setting(df, "rows_per_bucket", rows_per_bucket)
             pairs = []
             for key, rows in hot:
                 pairs += [F.lit(key), F.lit(salt_buckets_for(rows, rows_per_bucket))]

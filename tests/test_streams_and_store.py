@@ -146,6 +146,11 @@ def test_salted_lookup_equals_plain_join(spark):
         plain.select("change_id", "order_id", "v", "found").collect()
     )
     assert lookups.hot_keys(df, "order_id", max_hot_keys=4, min_rows=10) == [(1, 300)]
+    spark.conf.set("ordergate.lookup.minHotRows", "1000")
+    try:
+        assert lookups.hot_keys(df, "order_id") == []
+    finally:
+        spark.conf.unset("ordergate.lookup.minHotRows")
     assert lookups.salt_buckets_for(300, 40) == 8 and lookups.salt_buckets_for(5, 40) == 2
     # The hot key's rows spread over its 8 buckets.
     spread = df.where("order_id = 1").select(F.pmod(F.xxhash64("change_id"), F.lit(8)).alias("b")).distinct().count()
