@@ -9,6 +9,9 @@ table state as its own folder and never overwrites a folder it reads.
   crashed run is ignored by readers (it has no ``_SUCCESS`` marker).
 * :func:`append_new_keys` appends only rows whose key is not yet in a table,
   which makes an audit append idempotent.
+* :func:`write_version` and :func:`read_latest_version` keep numbered
+  versions of a table (one per micro-batch), each written once; a batch
+  reads the newest version below its own number, never its own output.
 * :func:`job_folder` picks the folder a job writes under: below the shared
   checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 """
@@ -113,6 +116,45 @@ def write_table(df: DataFrame, target: str, schema: T.StructType) -> DataFrame:
     return read_committed(df.sparkSession, target, schema)
 
 
+def version_folder(root: str, version: int) -> str:
+    """The folder of one numbered version of a table (zero-padded, so folder
+    order is version order)."""
+    return f"{root.rstrip('/')}/batch={version:012d}"
+
+
+def write_version(df: DataFrame, root: str, version: int) -> str:
+    """Write one numbered version of a table (a snapshot or one batch's rows)
+    once; rewriting a committed version is a no-op."""
+    return write_once(df, version_folder(root, version))
+
+
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(version, committed folder) of every finished version, in order."""
+    found = []
+    for sub in list_dirs(spark, root):
+        name = sub.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith("batch="):
+            done = committed_attempt(spark, sub)
+            if done is not None:
+                found.append((int(name[len("batch="):]), done))
+    return sorted(found)
+
+
+def read_versions(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """All committed versions read together (for per-batch appends)."""
+    paths = [p for _, p in committed_versions(spark, root)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def read_latest_version(spark: SparkSession, root: str, before: int, schema: T.StructType) -> DataFrame | None:
+    """The newest committed snapshot with a version below ``before``, so a
+    replayed batch reads what its predecessor wrote, never its own output."""
+    older = [p for v, p in committed_versions(spark, root) if v < before]
+    return spark.read.schema(schema).parquet(older[-1]) if older else None
+
+
 def within_key_range(existing: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Rows of ``existing`` whose ``key`` lies within the batch's key range.
 

@@ -132,35 +132,6 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable | str, output_m
         raise query.exception()
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root}/batch={batch_id:012d}"
-
-
-def committed_batches(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(batch id, committed attempt folder) of every finished micro-batch."""
-    found = []
-    for sub in store.list_dirs(spark, root):
-        name = sub.rstrip("/").rsplit("/", 1)[-1]
-        if name.startswith("batch="):
-            done = store.committed_attempt(spark, sub)
-            if done is not None:
-                found.append((int(name[len("batch="):]), done))
-    return sorted(found)
-
-
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    paths = [p for _, p in committed_batches(spark, root)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def latest_version(spark: SparkSession, root: str, before: int, schema: T.StructType) -> DataFrame | None:
-    """The newest committed per-batch snapshot written before ``before``."""
-    older = [p for b, p in committed_batches(spark, root) if b < before]
-    return spark.read.schema(schema).parquet(older[-1]) if older else None
-
-
 # --- stateless and guard streams -------------------------------------------------
 
 
@@ -195,17 +166,17 @@ def _line_guard_stream(
             decided = guards.guard_line_inserts(batch, products, orders)
             audit = jobs.line_insert_audit(decided, event_clock())
             stored = decided.where(F.col("accepted")).select(*schemas.ORDER_LINES.fieldNames())
-            store.write_once(stored, batch_folder(f"{out}/order_lines_added", batch_id))
+            store.write_version(stored, f"{out}/order_lines_added", batch_id)
         else:
             decided = guards.guard_line_deletes(batch, products, orders, event_clock())
             audit = jobs.line_delete_audit(decided, event_clock())
             removed = decided.where(F.col("accepted")).select("line_id")
-            store.write_once(removed, batch_folder(f"{out}/order_lines_removed", batch_id))
-        store.write_once(audit, batch_folder(f"{out}/audit", batch_id))
+            store.write_version(removed, f"{out}/order_lines_removed", batch_id)
+        store.write_version(audit, f"{out}/audit", batch_id)
         batch.unpersist()
 
     run_available(distinct, f"{out}/_checkpoint", per_batch)
-    return read_batches(spark, f"{out}/audit", schemas.ORDER_AUDIT)
+    return store.read_versions(spark, f"{out}/audit", schemas.ORDER_AUDIT)
 
 
 def stream_line_inserts(
@@ -266,17 +237,17 @@ def stream_decision_counts(
         counts = decided.groupBy("op", hour_of("event_at").alias("window_start"), "reason").agg(
             F.count(F.lit(1)).alias("changes")
         )
-        previous = latest_version(spark, f"{out}/counts", batch_id, COUNT_SCHEMA)
+        previous = store.read_latest_version(spark, f"{out}/counts", batch_id, COUNT_SCHEMA)
         if previous is not None:
             counts = (
                 previous.unionByName(counts)
                 .groupBy("op", "window_start", "reason")
                 .agg(F.sum("changes").cast("long").alias("changes"))
             )
-        store.write_once(counts, batch_folder(f"{out}/counts", batch_id))
+        store.write_version(counts, f"{out}/counts", batch_id)
 
     run_available(distinct, f"{out}/_checkpoint", per_batch)
-    latest = latest_version(spark, f"{out}/counts", 1 << 62, COUNT_SCHEMA)
+    latest = store.read_latest_version(spark, f"{out}/counts", 1 << 62, COUNT_SCHEMA)
     return latest if latest is not None else spark.createDataFrame([], COUNT_SCHEMA)
 
 
@@ -373,27 +344,26 @@ def _stateful_order_stream(
     distinct = feed.dropDuplicates([id_col])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if store.committed_attempt(spark, batch_folder(f"{out}/decisions", batch_id)) is not None:
+        if store.committed_attempt(spark, store.version_folder(f"{out}/decisions", batch_id)) is not None:
             return
-        orders = latest_version(spark, f"{out}/orders", batch_id, schemas.SHOP_ORDERS) or start
-        progress = latest_version(spark, f"{out}/progress", batch_id, PROGRESS_SCHEMA)
+        orders = store.read_latest_version(spark, f"{out}/orders", batch_id, schemas.SHOP_ORDERS) or start
+        progress = store.read_latest_version(spark, f"{out}/progress", batch_id, PROGRESS_SCHEMA)
         flagged_df = late_in_stream(batch, progress, key, id_col)
-        flagged = store.write_table(flagged_df, batch_folder(f"{out}/_flagged", batch_id), flagged_df.schema)
+        flagged = store.write_table(flagged_df, store.version_folder(f"{out}/_flagged", batch_id), flagged_df.schema)
         decided_df = decide(flagged.where(~F.col("late")).drop("late", "overtaken_by"), orders)
-        decided = store.write_table(decided_df, batch_folder(f"{out}/_decided", batch_id), decided_df.schema)
+        decided = store.write_table(decided_df, store.version_folder(f"{out}/_decided", batch_id), decided_df.schema)
         new_orders, audit = outputs(decided, orders)
-        store.write_once(next_progress(flagged, progress, key, id_col), batch_folder(f"{out}/progress", batch_id))
-        store.write_once(new_orders, batch_folder(f"{out}/orders", batch_id))
+        store.write_version(next_progress(flagged, progress, key, id_col), f"{out}/progress", batch_id)
+        store.write_version(new_orders, f"{out}/orders", batch_id)
         if audit is not None:
-            store.write_once(audit, batch_folder(f"{out}/audit", batch_id))
+            store.write_version(audit, f"{out}/audit", batch_id)
         late = flagged.where(F.col("late")).withColumn("reason", F.lit(R.LATE)).withColumn("accepted", F.lit(False))
-        store.write_once(
-            decided.select(*decision_cols).unionByName(late.select(*decision_cols)),
-            batch_folder(f"{out}/decisions", batch_id),
+        store.write_version(
+            decided.select(*decision_cols).unionByName(late.select(*decision_cols)), f"{out}/decisions", batch_id
         )
 
     run_available(distinct, f"{out}/_checkpoint", per_batch)
-    return read_batches(spark, f"{out}/decisions", decision_schema)
+    return store.read_versions(spark, f"{out}/decisions", decision_schema)
 
 
 def _update_outputs(decided: DataFrame, orders: DataFrame):
