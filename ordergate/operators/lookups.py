@@ -5,7 +5,8 @@ a batch that becomes a left join on the parent's unique key.  Two physical
 strategies are used, chosen per dimension:
 
 * **broadcast** for a dimension whose size is checked first (the product
-  catalog is bounded by design): the skewed side never shuffles.
+  catalog is bounded by design): the skewed side never shuffles.  Being
+  small, it is also checked for a repeated key, which would duplicate rows.
 * **salted shuffle join** for a dimension that grows with the data (stored
   orders).  Keys holding a large share of the probe rows (one busy order may
   hold a third of a feed) are found first with a partially aggregated count
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 FOUND = "__found"
 SALT = "__salt"
 DIM_SALT = "__dim_salt"
-HOT = "__hot"
 
 # A dimension of at most this many (narrow, projected) rows may be broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
