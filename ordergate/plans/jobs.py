@@ -181,6 +181,9 @@ def _finish(spark, out: str, result: JobResult, table_name: str, table_schema, e
         store.write_once(result.appended, f"{out}/{table_name}_appended")
     else:
         store.write_once(result.table, f"{out}/{table_name}")
+    if result.quarantined is not None:
+        # Changes whose product or order is missing: set aside, with reason.
+        store.write_once(result.quarantined, f"{out}/quarantined")
     batch = store.write_table(result.audit, f"{out}/audit_batch", schemas.ORDER_AUDIT)
     store.write_once(store.append_new_keys(batch, existing_audit, AUDIT_KEY), f"{out}/order_audit_appended")
     return batch
@@ -383,11 +386,15 @@ def apply_change_batch(spark: SparkSession, data_dir: str, as_of=None, out_dir:
     new_lines = store.write_table(inserted.appended, f"{out}/2-line-inserts/order_lines_appended", schemas.ORDER_LINES)
     t2 = t1.with_table("order_lines", C.apply_inserts(t1.order_lines, new_lines))
 
+    store.write_once(inserted.quarantined, f"{out}/2-line-inserts/quarantined")
+
     deleted = line_delete_outputs(t2, materialize(line_delete_decisions(t2, as_of), f"{out}/3-line-deletes/decisions"), as_of)
     store.write_once(deleted.table, f"{out}/3-line-deletes/order_lines")
+    store.write_once(deleted.quarantined, f"{out}/3-line-deletes/quarantined")
 
     updated = order_update_outputs(t1, materialize(order_update_decisions(t1), f"{out}/4-order-updates/decisions"), as_of)
     store.write_once(updated.table, f"{out}/4-order-updates/shop_orders")
+    store.write_once(updated.quarantined, f"{out}/4-order-updates/quarantined")
 
     batch = store.write_table(
         inserted.audit.unionByName(deleted.audit).unionByName(updated.audit), f"{out}/audit_batch", schemas.ORDER_AUDIT

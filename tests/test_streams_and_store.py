@@ -114,6 +114,9 @@ def test_job_rerun_adds_no_rows(spark, small_dir, out_dir):
     assert appended.count() == n_first
     keys = first.groupBy("event_type", "change_id").count().where("count > 1").count()
     assert keys == 0
+    quarantined = spark.read.parquet(store.committed_attempt(spark, f"{out_dir}/quarantined"))
+    assert quarantined.count() > 0
+    assert quarantined.where(~F.col("reason").isin("missing_product", "missing_order")).count() == 0
 
 
 def test_audit_append_is_idempotent(spark, small_dir, out_dir):
