@@ -173,6 +173,8 @@ def _line_guard_stream(
             removed = decided.where(F.col("accepted")).select("line_id")
             store.write_version(removed, f"{out}/order_lines_removed", batch_id)
         store.write_version(audit, f"{out}/audit", batch_id)
+        missing = decided.where(F.col("reason").isin(*R.MISSING_REASONS))
+        store.write_version(missing, f"{out}/quarantined", batch_id)
         batch.unpersist()
 
     run_available(distinct, f"{out}/_checkpoint", per_batch)
