@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ordergate.operators.lookups import fits_broadcast
+
 
 def set_columns(df: DataFrame, assignments: dict) -> DataFrame:
     """Assign several columns at once, each keeping the column's current type
@@ -67,9 +69,16 @@ def apply_inserts(table: DataFrame, rows: DataFrame) -> DataFrame:
     return table.unionByName(rows.select(*table.columns))
 
 
+def _removed_keys(keys: DataFrame) -> DataFrame:
+    """The keys a change removes from a table, broadcast when their count is
+    proven small: the stored table is then filtered where it lies instead of
+    being shuffled by key."""
+    return F.broadcast(keys) if fits_broadcast(keys) else keys
+
+
 def apply_deletes(table: DataFrame, rows: DataFrame, keys: list[str]) -> DataFrame:
     """Remove every stored row whose key is among ``rows``' keys."""
-    return table.join(rows.select(*keys).dropDuplicates(keys), on=keys, how="left_anti")
+    return table.join(_removed_keys(rows.select(*keys).dropDuplicates(keys)), on=keys, how="left_anti")
 
 
 def apply_updates(table: DataFrame, images: DataFrame, key: str, old_key: str = "target_id") -> DataFrame:
@@ -79,7 +88,9 @@ def apply_updates(table: DataFrame, images: DataFrame, key: str, old_key: str =
     columns; the stored row whose ``key`` equals ``old_key`` is dropped and
     the image added with ``key`` kept at the old key.
     """
-    replaced = table.join(images.select(F.col(old_key).alias(key)).dropDuplicates([key]), on=key, how="left_anti")
+    replaced = table.join(
+        _removed_keys(images.select(F.col(old_key).alias(key)).dropDuplicates([key])), on=key, how="left_anti"
+    )
     new_rows = images.withColumn(key, F.col(old_key)).select(*table.columns)
     return replaced.unionByName(new_rows)
 
