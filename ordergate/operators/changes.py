@@ -134,7 +134,9 @@ def check_primary_key(df: DataFrame, keys: list[str], existing: DataFrame | None
             # bounds reach the Parquet scan.
             lo, hi = df.agg(F.min(keys[0]), F.max(keys[0])).first()
             stored = stored.where(F.col(keys[0]).between(F.lit(lo), F.lit(hi))) if lo is not None else stored.limit(0)
-        stored = stored.where(~any_null).dropDuplicates(keys)
+        batch_keys = counts.where(~any_null).select(*keys)
+        present = F.broadcast(batch_keys) if fits_broadcast(batch_keys) else batch_keys
+        stored = stored.join(present, on=keys, how="left_semi").dropDuplicates(keys)
         parts.append(counts.where(~any_null).join(stored, on=keys, how="left_semi").withColumn("problem", F.lit("existing_key")))
     result = parts[0]
     for p in parts[1:]:

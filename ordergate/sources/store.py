@@ -169,13 +169,28 @@ def within_key_range(existing: DataFrame, batch: DataFrame, key: str) -> DataFra
     return existing.where(F.col(key).between(F.lit(lo), F.lit(hi)))
 
 
+def keys_present(stored: DataFrame, batch_keys: DataFrame, keys: list[str]) -> DataFrame:
+    """The batch's keys that the stored table already holds.
+
+    When the batch's key count is proven small they are broadcast, so the
+    stored table is filtered where it lies (a map-side semi join) and only
+    matching keys move; otherwise both sides shuffle on the key.
+    """
+    from ordergate.operators.lookups import fits_broadcast
+
+    batch_keys = batch_keys.select(*keys).dropDuplicates(keys)
+    probe = F.broadcast(batch_keys) if fits_broadcast(batch_keys) else batch_keys
+    return stored.select(*keys).join(probe, on=keys, how="left_semi").dropDuplicates(keys)
+
+
 def append_new_keys(new_rows: DataFrame, existing: DataFrame, keys: list[str], range_key: str | None = "change_id") -> DataFrame:
     """Rows of ``new_rows`` whose key is not yet in ``existing``.
 
     An anti join on the key makes an append idempotent.  The stored side is
     first narrowed to the batch's ``range_key`` range (pushed down to the
-    scan).  Rows within ``new_rows`` are assumed unique on the key.
+    scan), then to the batch's own keys.  Rows within ``new_rows`` are
+    assumed unique on the key.
     """
     if range_key in keys and range_key in existing.columns:
         existing = within_key_range(existing, new_rows, range_key)
-    return new_rows.join(existing.select(*keys).dropDuplicates(keys), on=keys, how="left_anti")
+    return new_rows.join(keys_present(existing, new_rows, keys), on=keys, how="left_anti")
