@@ -14,6 +14,7 @@ from ordergate import schemas
 from ordergate.operators import audit as A
 from ordergate.operators import changes as C
 from ordergate.plans.common import tables
+from ordergate.sources.store import keys_present
 
 
 def new_order_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def line_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     inserts = C.distinct_changes(t.line_changes.where(F.col("op") == "insert"), ["change_id"]).select("line_id")
     counts = inserts.groupBy("line_id").agg(F.count(F.lit(1)).alias("changes"))
     repeated = counts.where(F.col("changes") >= 2).withColumn("problem", F.lit("repeated_key"))
-    stored = t.order_lines.select("line_id").dropDuplicates()
+    stored = keys_present(t.order_lines, counts.where(F.col("line_id").isNotNull()), ["line_id"])
     existing = counts.join(stored, on="line_id", how="left_semi").withColumn("problem", F.lit("existing_key"))
     return repeated.unionByName(existing).select("line_id", "problem", "changes")
 
