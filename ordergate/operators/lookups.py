@@ -66,6 +66,26 @@ class DuplicateParentKey(ValueError):
     """Raised when a looked-up parent key occurs more than once."""
 
 
+def broadcastable(dim: DataFrame, key: str, max_rows: int | None = None) -> bool:
+    """Whether a dimension may be broadcast: at most ``max_rows`` rows,
+    proven by one small job over its first ``max_rows + 1`` rows, which also
+    proves its key unique when it fits (a repeated key raises)."""
+    max_rows = setting(dim, "broadcast_max_rows", max_rows)
+    stats = (
+        dim.limit(max_rows + 1)
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .agg(F.sum("__n").alias("rows"), F.max("__n").alias("most"), F.max_by(key, "__n").alias("key"))
+        .first()
+    )
+    rows = stats["rows"] or 0
+    if rows > max_rows:
+        return False
+    if (stats["most"] or 0) > 1:
+        raise DuplicateParentKey(f"{key} = {stats['key']} occurs {stats['most']} times in the looked-up table")
+    return True
+
+
 def require_unique_key(dim: DataFrame, key: str) -> None:
     """Fail when ``key`` repeats in a (bounded) dimension, since a lookup
     would then return a change more than once."""
@@ -139,10 +159,7 @@ def lookup(
     dim_key_col = f"__dimkey_{dim_key}"
 
     if broadcast is None:
-        broadcast = fits_broadcast(projected)
-        if broadcast:
-            # Proven small, so proving its key unique is cheap too.
-            require_unique_key(projected, dim_key_col)
+        broadcast = broadcastable(projected, dim_key_col)
 
     if broadcast:
         joined = df.join(F.broadcast(projected), F.col(on) == F.col(dim_key_col), "left")
