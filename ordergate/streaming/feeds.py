@@ -161,21 +161,24 @@ def _line_guard_stream(
     distinct = distinct_feed(feed.where(F.col("op") == op), ["change_id"], redelivery_horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Decide once and write the decisions; the batch's outputs are read
+        # from that copy instead of repeating the lookups.
+        if op == "insert":
+            decided_df = guards.guard_line_inserts(batch, products, orders)
+        else:
+            decided_df = guards.guard_line_deletes(batch, products, orders, event_clock())
+        decided = store.write_table(decided_df, store.version_folder(f"{out}/_decided", batch_id), decided_df.schema)
         if op == "insert":
-            decided = guards.guard_line_inserts(batch, products, orders)
             audit = jobs.line_insert_audit(decided, event_clock())
             stored = decided.where(F.col("accepted")).select(*schemas.ORDER_LINES.fieldNames())
             store.write_version(stored, f"{out}/order_lines_added", batch_id)
         else:
-            decided = guards.guard_line_deletes(batch, products, orders, event_clock())
             audit = jobs.line_delete_audit(decided, event_clock())
             removed = decided.where(F.col("accepted")).select("line_id")
             store.write_version(removed, f"{out}/order_lines_removed", batch_id)
-        store.write_version(audit, f"{out}/audit", batch_id)
         missing = decided.where(F.col("reason").isin(*R.MISSING_REASONS))
         store.write_version(missing, f"{out}/quarantined", batch_id)
-        batch.unpersist()
+        store.write_version(audit, f"{out}/audit", batch_id)
 
     run_available(distinct, f"{out}/_checkpoint", per_batch)
     return store.read_versions(spark, f"{out}/audit", schemas.ORDER_AUDIT)
