@@ -236,6 +236,8 @@ def stream_decision_counts(
     distinct = distinct_feed(feed, ["change_id"], redelivery_horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        # Both guards read the micro-batch; keep it so the dedup runs once.
+        batch = batch.persist()
         inserts = guards.guard_line_inserts(batch.where(F.col("op") == "insert"), products, orders)
         deletes = guards.guard_line_deletes(batch.where(F.col("op") == "delete"), products, orders, event_clock())
         decided = inserts.select("op", "event_at", "reason").unionByName(deletes.select("op", "event_at", "reason"))
@@ -250,6 +252,7 @@ def stream_decision_counts(
                 .agg(F.sum("changes").cast("long").alias("changes"))
             )
         store.write_version(counts, f"{out}/counts", batch_id)
+        batch.unpersist()
 
     run_available(distinct, f"{out}/_checkpoint", per_batch)
     latest = store.read_latest_version(spark, f"{out}/counts", 1 << 62, COUNT_SCHEMA)
