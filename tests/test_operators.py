@@ -97,3 +97,22 @@ def test_replay_with_one_update_per_order_equals_the_guard(spark, small_dir):
     replayed = {r["change_id"]: r["reason"] for r in replay.replay_order_changes(first, t.shop_orders).collect()}
     guarded = {r["change_id"]: r["reason"] for r in guards.guard_order_updates(first, t.shop_orders).collect()}
     assert replayed == guarded and len(replayed) > 0
+
+
+def test_command_line_runs_a_query_and_writes_it(spark, small_dir):
+    import os
+    import tempfile
+
+    from ordergate.__main__ import main
+
+    target = os.path.join(tempfile.mkdtemp(prefix="ordergate-cli-"), "result")
+    main(["sale_window_violations", small_dir, "--show", "0", "--out", target])
+    written = spark.read.parquet(target)
+    assert written.columns == ["product_id", "problem"]
+    assert written.count() == expected_violations(spark, small_dir)
+
+
+def expected_violations(spark, small_dir):
+    from ordergate.plans.reports import sale_window_violations
+
+    return sale_window_violations(spark, small_dir).count()
