@@ -132,6 +132,18 @@ def run_available(df: DataFrame, checkpoint: str, sink: Callable | str, output_m
         raise query.exception()
 
 
+def landed(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Write a micro-batch's rows once under its id and read them back.
+
+    Plans built on the micro-batch itself run without adaptive execution, so
+    every shuffle would use the full shuffle partition count; on the written
+    copy the guards and replays plan as ordinary batch queries.  The copy is
+    also a durable record of what each micro-batch received.
+    """
+    parallelism = batch.sparkSession.sparkContext.defaultParallelism
+    return store.write_table(batch.coalesce(parallelism), store.version_folder(root, batch_id), batch.schema)
+
+
 # --- stateless and guard streams -------------------------------------------------
 
 
@@ -161,6 +173,7 @@ def _line_guard_stream(
     distinct = distinct_feed(feed.where(F.col("op") == op), ["change_id"], redelivery_horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = landed(batch, f"{out}/_input", batch_id)
         # Decide once and write the decisions; the batch's outputs are read
         # from that copy instead of repeating the lookups.
         if op == "insert":
@@ -236,8 +249,7 @@ def stream_decision_counts(
     distinct = distinct_feed(feed, ["change_id"], redelivery_horizon)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # Both guards read the micro-batch; keep it so the dedup runs once.
-        batch = batch.persist()
+        batch = landed(batch, f"{out}/_input", batch_id)
         inserts = guards.guard_line_inserts(batch.where(F.col("op") == "insert"), products, orders)
         deletes = guards.guard_line_deletes(batch.where(F.col("op") == "delete"), products, orders, event_clock())
         decided = inserts.select("op", "event_at", "reason").unionByName(deletes.select("op", "event_at", "reason"))
@@ -252,7 +264,6 @@ def stream_decision_counts(
                 .agg(F.sum("changes").cast("long").alias("changes"))
             )
         store.write_version(counts, f"{out}/counts", batch_id)
-        batch.unpersist()
 
     run_available(distinct, f"{out}/_checkpoint", per_batch)
     latest = store.read_latest_version(spark, f"{out}/counts", 1 << 62, COUNT_SCHEMA)
@@ -354,6 +365,7 @@ def _stateful_order_stream(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if store.committed_attempt(spark, store.version_folder(f"{out}/decisions", batch_id)) is not None:
             return
+        batch = landed(batch, f"{out}/_input", batch_id)
         orders = store.read_latest_version(spark, f"{out}/orders", batch_id, schemas.SHOP_ORDERS) or start
         progress = store.read_latest_version(spark, f"{out}/progress", batch_id, PROGRESS_SCHEMA)
         flagged_df = late_in_stream(batch, progress, key, id_col)
