@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -62,3 +62,10 @@ def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iter
         end = max(start + 1, int(np.searchsorted(sizes, before + max_bytes, "right")))
         yield batch.slice(start, end - start)
         start = end
+
+
+def rows_and_bytes(df: DataFrame, text_col: str, keep: Iterable[str]) -> DataFrame:
+    """What a Python task needs to add to whole rows: the columns in ``keep``
+    as a struct ``row``, and the text as UTF-8 bytes, a null text as empty."""
+    row = F.struct(*[F.col(f"`{name}`") for name in keep])
+    return df.select(row.alias("row"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
