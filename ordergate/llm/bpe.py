@@ -245,11 +245,13 @@ def encoded_documents(spark: SparkSession, data_dir: str, vocabulary_file: str |
     return token_digests(read(spark, data_dir, "documents"), vocabulary_file)
 
 
-def token_digests(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
+def token_digests(docs: DataFrame, vocabulary_file: str | None = None, keep_ids: bool = False) -> DataFrame:
+    """Each document's number of tokens, digests of its ids and of the text they decode to, and the ids if asked for."""
     vocabulary = Vocabulary.from_file(vocabulary_file or default_vocabulary())
     return decode(encode(docs, vocabulary), vocabulary).select(
         F.col("id").alias("doc_id"),
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
+        *(["ids"] if keep_ids else []),
     )

@@ -40,13 +40,13 @@ def drop_repeated_lines(
     min_chars: int = 20,
     min_docs: int = 3,
 ) -> DataFrame:
-    """``docs`` with ``text_col`` rid of repeated lines, and two columns more.
+    """Every row of ``docs`` as ``row``, its ``text_col`` rid of repeated lines.
 
     A line counts if its key has at least ``min_chars`` code points; it is
     repeated if at least ``min_docs`` documents hold it.  ``lines.n_lines`` and
     ``lines.n_dropped`` are the document's line counts before and lost.
     """
-    row = F.struct(*docs.columns)
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns])
     doc_id, text = F.col("row").getField(id_col), F.coalesce(F.col("row").getField(text_col), F.lit(""))
     texts = docs.select(row.alias("row")).select("row", doc_id.alias("doc"), F.xxhash64(text).alias("version"), text.alias("text"))
 
@@ -86,8 +86,7 @@ def drop_repeated_lines(
     return (
         texts.join(dropped, same, "left")
         .select("row", "text", gone.alias("gone"), F.split("text", "\n", -1).alias("line"))
-        .select(F.col("row").withField(text_col, kept).alias("row"), counts.alias("lines"))
-        .select("row.*", "lines")
+        .select(F.col("row").withField(f"`{text_col}`", kept).alias("row"), counts.alias("lines"))
     )
 
 
@@ -95,5 +94,5 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """How many lines each document has and loses, and a digest of what is left."""
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return drop_repeated_lines(docs).select(
-        "doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("text", 256).alias("kept_sha256")
+        "row.doc_id", "lines.n_lines", "lines.n_dropped", F.sha2("row.text", 256).alias("kept_sha256")
     )
