@@ -134,6 +134,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary, max_known: int = 400_000) -> None:
         self.vocabulary, self.max_known = vocabulary, max_known
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # a full cache, from which what is met again moves over
         self.words = regex.compile(WORDS)
         special = sorted(vocabulary.special, key=len, reverse=True)
         self.special = regex.compile(f"({'|'.join(map(regex.escape, special))})") if special else None
@@ -160,20 +161,21 @@ class Encoder:
     def _learn(self, keys: list[str]) -> None:
         """Encode all pieces together."""
         split = [self.words.findall(key[:-1] if key[-1] == " " else f" {key}") for key in keys]
-        words = list({word for piece in split for word in piece})
-        if words:
-            ids = dict(zip(words, self.vocabulary.encode_words([word.encode() for word in words]), strict=True))
-            self.known.update((key, b"".join(map(ids.__getitem__, piece))) for key, piece in zip(keys, split, strict=True))
-        else:
-            self.known.update(dict.fromkeys(keys, b""))
+        ids = {word: self.known.get(word[1:]) if word[0] == " " != word[-1] else None for piece in split for word in piece}
+        if words := [word for word, known in ids.items() if known is None]:
+            ids.update(zip(words, self.vocabulary.encode_words([word.encode() for word in words]), strict=True))
+        self.known.update((key, b"".join(map(ids.__getitem__, piece))) for key, piece in zip(keys, split, strict=True))
 
     def _look_up(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > self.max_known:
-            self.known = {}
+        if len(self.known) > self.max_known // 2:
+            self.before, self.known = self.known, {}
         keyed = [self._keys(text) for text in texts]
         ids = [list(map(self.known.get, keys)) for keys in keyed]
         if new := {key for keys, found in zip(keyed, ids, strict=True) if None in found for key, x in zip(keys, found, strict=True) if x is None}:
-            self._learn(list(new))
+            again = {key: self.before[key] for key in new if key in self.before}
+            self.known.update(again)
+            if new := new - again.keys():
+                self._learn(list(new))
             ids = [list(map(self.known.get, keys)) if None in found else found for keys, found in zip(keyed, ids, strict=True)]
         return [np.frombuffer(b"".join(found), np.int32) for found in ids]
 
@@ -229,7 +231,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = vocabulary.tokens.__getitem__
         for batch in batches:
-            texts = [b"".join(map(token, ids.as_py() or ())).decode("utf-8", "replace") for ids in batch["ids"]]
+            numbers = [ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in batch["ids"]]
+            texts = [b"".join(map(token, ids)).decode("utf-8", "replace") for ids in numbers]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema)
