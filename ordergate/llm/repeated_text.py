@@ -19,8 +19,9 @@ so a passage in very many documents takes no more memory.  Windows are told
 apart by 64-bit hashes.
 
 Defined results: null and empty texts lose nothing.  Rows that repeat id and
-text are one document.  Rows that share only the id keep what either says
-first.  A null id comes before all others.
+text are one document; ids are expected to be unique otherwise, and rows that
+share only the id are told apart by eight bits of their texts' hashes.  A null
+id comes before all others.
 """
 
 from __future__ import annotations
@@ -35,12 +36,13 @@ from pyspark.sql import functions as F
 
 from ordergate.llm.common import read, slices, written
 
-GRAM = 16
+GRAM = 48
 SLICE_BYTES = 1 << 20
 #: An anchor's place takes so many bits below its hash, which lets the leftmost of equals win.
 PLACE_BITS = np.uint64(28)
-#: The lower half of a place, a hash of the whole text.
-VERSION = (1 << 32) - 1
+#: The lowest bits of a place: of the hash of the whole text.
+VERSION_BITS = 8
+VERSION = (1 << VERSION_BITS) - 1
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -141,9 +143,9 @@ def _in_order(rows: DataFrame) -> DataFrame:
 
 
 def _by_text(places: DataFrame, name: str) -> DataFrame:
-    """The offsets in each text, told by its id and the hash in a place's lower half."""
+    """The offsets in each text, told by its id and the hash in its places."""
     return places.groupBy("doc", F.col("place").bitwiseAND(F.lit(VERSION)).alias("version")).agg(
-        F.collect_list(F.shiftright("place", 32).cast("int")).alias(name)
+        F.collect_list(F.shiftright("place", VERSION_BITS).cast("int")).alias(name)
     )
 
 
@@ -177,7 +179,7 @@ def _edge_rows(length: int):
 
 def _places(rows: pa.RecordBatch, text: np.ndarray, offset: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The id of each place's document, and its offset above the hash of the text."""
-    return rows["doc"].to_numpy()[text], offset << 32 | rows["version"].to_numpy()[text]
+    return rows["doc"].to_numpy()[text], offset << VERSION_BITS | rows["version"].to_numpy()[text]
 
 
 def _cut(length: int):
