@@ -230,10 +230,15 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = vocabulary.tokens.__getitem__
+
+        def text(ids: np.ndarray) -> str:
+            parts = (ids[at : at + PIECE_CHARS].tolist() for at in range(0, len(ids), PIECE_CHARS))
+            return b"".join(b"".join(map(token, part)) for part in parts).decode("utf-8", "replace")
+
         for batch in batches:
-            numbers = [ids.values.to_numpy().tolist() if ids.is_valid else [] for ids in batch["ids"]]
-            texts = [b"".join(map(token, ids)).decode("utf-8", "replace") for ids in numbers]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+            for rows in slices(batch, "ids"):
+                texts = [text(ids.values.to_numpy()) if ids.is_valid else "" for ids in rows["ids"]]
+                yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(texts, pa.string())], [*rows.schema.names, "text"])
 
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in encoded.schema)
     return encoded.mapInArrow(run, f"{columns}, text string")

@@ -54,8 +54,10 @@ def id_and_bytes(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def slices(batch: pa.RecordBatch, column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """``batch`` in pieces of about ``max_bytes`` in one binary column, a row at least."""
-    sizes = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype=np.int64))
+    """``batch`` in pieces of about ``max_bytes`` in one column of texts or integer lists, a row at least."""
+    values = batch[column]
+    lengths = pc.multiply(pc.list_value_length(values), 4) if pa.types.is_list(values.type) else pc.binary_length(values)
+    sizes = np.cumsum(np.asarray(pc.fill_null(lengths, 0), dtype=np.int64))
     start = 0
     while start < len(sizes):
         before = sizes[start - 1] if start else 0
