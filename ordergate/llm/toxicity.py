@@ -39,13 +39,6 @@ NEAREST = 21
 FIRST_BLOCKS = 8
 
 
-def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All numbers of the ranges one after the other, and which range each is from."""
-    sizes = ends - starts
-    of = np.repeat(np.arange(len(sizes)), sizes)
-    return np.arange(len(of)) + (starts - np.cumsum(sizes) + sizes)[of], of
-
-
 def _best(found: np.ndarray, similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nearest examples, of equally near ones the first."""
     if len(found) > NEAREST:
@@ -59,10 +52,9 @@ def _best(found: np.ndarray, similar: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class Model:
     """Labelled examples as a block-max inverted index.
 
-    Word ``w`` has the postings ``first[w]:first[w + 1]``: examples in
-    ascending order, with weights.  Its blocks are ``block_first[w]:
-    block_first[w + 1]``, with the largest weight in each and where the block's
-    postings start.
+    Word ``w`` has the postings ``first[w]:first[w + 1]``: the blocks of
+    examples that have it, with its weight in each example of the block and
+    the largest of these weights.
     """
 
     words: dict[bytes, int]
@@ -70,12 +62,9 @@ class Model:
     ids: np.ndarray
     labels: np.ndarray
     first: np.ndarray
-    example: np.ndarray
-    weight: np.ndarray
-    block_first: np.ndarray
     block: np.ndarray
-    block_most: np.ndarray
-    block_start: np.ndarray
+    weight: np.ndarray
+    most: np.ndarray
     no_evidence: float
     slope: float = 0.0
     offset: float = 0.0
@@ -93,17 +82,14 @@ class Model:
             weights = (1 + np.log([count for _, count in counts])) * idf[at_words]
             entries.append(np.stack([at_words, np.full(len(counts), at), weights / np.linalg.norm(weights)]))
         word, example, weight = np.concatenate(entries, axis=1) if entries else np.zeros((3, 0))
-        order = np.lexsort([example, word])
-        word, example, weight = word[order].astype(np.int64), example[order].astype(np.int64), weight[order]
-        key = word * (len(rows) // BLOCK + 1) + example // BLOCK
-        start = np.flatnonzero(np.diff(key, prepend=-1))
-        most = np.maximum.reduceat(weight, start) if len(start) else weight
-        every = np.arange(len(words) + 1)
-        model = cls(
-            number, idf, np.array([row[0] for row in rows]), np.array([row[1] for row in rows], float),
-            np.searchsorted(word, every), example, weight,
-            np.searchsorted(word[start], every), example[start] // BLOCK, most, np.append(start, len(word)), no_evidence,
-        )
+        word, example = word.astype(np.int64), example.astype(np.int64)
+        n_blocks = len(rows) // BLOCK + 1
+        cells, cell = np.unique(word * n_blocks + example // BLOCK, return_inverse=True)
+        weights = np.zeros((len(cells), BLOCK))
+        weights[cell, example % BLOCK] = weight
+        ids, labels = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], float)
+        first = np.searchsorted(cells // n_blocks, np.arange(len(words) + 1))
+        model = cls(number, idf, ids, labels, first, cells % n_blocks, weights, weights.max(axis=1), no_evidence)
         model.calibrate(rows)
         return model
 
@@ -119,24 +105,29 @@ class Model:
         The most promising blocks set a bar; then all blocks are met whose
         bound reaches it.
         """
-        cells, of = _ranges(self.block_first[words], self.block_first[1:][words])
-        block, weights = self.block[cells], weights[of]
-        bound = np.bincount(block, weights * self.block_most[cells], len(self.ids) // BLOCK + 1)
+        postings = list(zip(self.first[words].tolist(), self.first[1:][words].tolist(), weights.tolist(), strict=True))
+        bound = np.zeros(len(self.ids) // BLOCK + 1)
+        for start, end, weight in postings:
+            bound[self.block[start:end]] += weight * self.most[start:end]
         first = bound > 0
         if np.count_nonzero(first) > FIRST_BLOCKS:
             first = bound >= max(np.partition(bound, -FIRST_BLOCKS)[-FIRST_BLOCKS], 1e-12)
-        found, similar = self._met(cells, weights, first[block], but)
+        found, similar = self._met(postings, first, but)
         bar = similar[NEAREST - 1] - 1e-9 if len(found) == NEAREST else 0.0
         rest = ~first & (bound > bar)
         if rest.any():
-            more, near = self._met(cells, weights, rest[block], but)
+            more, near = self._met(postings, rest, but)
             found, similar = _best(np.concatenate([found, more]), np.concatenate([similar, near]))
         return found, similar
 
-    def _met(self, cells: np.ndarray, weights: np.ndarray, chosen: np.ndarray, but: int) -> tuple[np.ndarray, np.ndarray]:
-        cells, weights = cells[chosen], weights[chosen]
-        postings, of = _ranges(self.block_start[cells], self.block_start[cells + 1])
-        scores = np.bincount(self.example[postings], weights[of] * self.weight[postings], len(self.ids))
+    def _met(self, postings: list[tuple[int, int, float]], chosen: np.ndarray, but: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples in the chosen blocks."""
+        scores = np.zeros((len(chosen), BLOCK))
+        for start, end, weight in postings:
+            near = chosen[self.block[start:end]]
+            cells = slice(start, end) if near.all() else start + near.nonzero()[0]
+            scores[self.block[cells]] += weight * self.weight[cells]
+        scores = scores.ravel()
         if but >= 0:
             scores[but] = 0
         found = np.flatnonzero(scores)
