@@ -59,7 +59,7 @@ def setting(df: DataFrame, name: str, given: int | None) -> int:
 def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     """Prove a (projected) dimension small enough to broadcast by counting it."""
     max_rows = setting(dim, "broadcast_max_rows", max_rows)
-    return dim.limit(max_rows + 1).count() <= max_rows
+    return dim.count() <= max_rows
 
 
 class DuplicateParentKey(ValueError):
@@ -67,23 +67,20 @@ class DuplicateParentKey(ValueError):
 
 
 def broadcastable(dim: DataFrame, key: str, max_rows: int | None = None) -> bool:
-    """Whether a dimension may be broadcast: at most ``max_rows`` rows,
-    proven by one small job over its first ``max_rows + 1`` rows, which also
-    proves its key unique when it fits (a repeated key raises)."""
+    """Whether a dimension may be broadcast: at most ``max_rows`` rows.
+
+    The job that counts them also proves the key unique: a repeated key raises
+    at every size.  Null keys may repeat, as they match nothing."""
     max_rows = setting(dim, "broadcast_max_rows", max_rows)
     stats = (
-        dim.limit(max_rows + 1)
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .agg(F.sum("__n").alias("rows"), F.max("__n").alias("most"), F.max_by(key, "__n").alias("key"))
+        dim.groupBy(key)
+        .agg(F.count(F.lit(1)).alias("__n"), F.count(key).alias("__same"))
+        .agg(F.sum("__n").alias("rows"), F.max("__same").alias("most"), F.max_by(key, "__same").alias("key"))
         .first()
     )
-    rows = stats["rows"] or 0
-    if rows > max_rows:
-        return False
     if (stats["most"] or 0) > 1:
         raise DuplicateParentKey(f"{key} = {stats['key']} occurs {stats['most']} times in the looked-up table")
-    return True
+    return (stats["rows"] or 0) <= max_rows
 
 
 def require_unique_key(dim: DataFrame, key: str) -> None:

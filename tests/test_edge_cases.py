@@ -291,3 +291,20 @@ def test_repeated_product_key_fails_the_lookup(spark):
     orders = orders_df(spark, [order_row(10, "2000-01-01 00:00:00")])
     with pytest.raises(DuplicateParentKey):
         guards.guard_line_inserts(requests_df(spark, [(1, 10, 1)]), products, orders)
+
+
+@pytest.mark.parametrize("max_rows", ["1", "2000000"])
+def test_repeated_parent_key_fails_at_every_size(spark, max_rows):
+    from ordergate.operators.lookups import DuplicateParentKey, lookup
+
+    changes = spark.createDataFrame([(1, 7), (2, None)], "id int, parent int")
+    repeated = spark.createDataFrame([(7, "a"), (7, "b"), (8, "c")], "key int, name string")
+    nulls = spark.createDataFrame([(7, "a"), (None, "b"), (None, "c")], "key int, name string")
+    spark.conf.set("ordergate.lookup.broadcastMaxRows", max_rows)
+    try:
+        with pytest.raises(DuplicateParentKey):
+            lookup(changes, repeated, "parent", "key", {"name": "name"})
+        found = lookup(changes, nulls, "parent", "key", {"name": "name"}).select("id", "name").collect()
+        assert sorted(map(tuple, found)) == [(1, "a"), (2, None)]
+    finally:
+        spark.conf.unset("ordergate.lookup.broadcastMaxRows")

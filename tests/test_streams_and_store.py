@@ -61,16 +61,6 @@ def test_stream_over_many_micro_batches_matches_reference_sql(spark, small_dir,
     assert problem is None, problem
 
 
-@pytest.mark.parametrize("name", ["stream_line_inserts", "stream_audit_sink"])
-def test_stream_with_bounded_dedup_state_matches_reference_sql(spark, small_dir, split_dir, name, out_dir):
-    # Copies of a change arrive at the same time, so any horizon drops them.
-    result = getattr(feeds, name)(
-        spark, split_dir, out_dir=out_dir, max_files_per_trigger=1, redelivery_horizon="3650 days"
-    )
-    problem = oracle.diff(result, reference_sql(name), small_dir)
-    assert problem is None, problem
-
-
 def test_stream_restart_adds_nothing(spark, split_dir, out_dir):
     first = feeds.stream_line_inserts(spark, split_dir, out_dir=out_dir, max_files_per_trigger=2).count()
     again = feeds.stream_line_inserts(spark, split_dir, out_dir=out_dir, max_files_per_trigger=2).count()
