@@ -37,6 +37,8 @@ _WORDS = word_bytes_table()
 BLOCK = 64
 NEAREST = 21
 FIRST_BLOCKS = 8
+#: How far two sums of the same single-precision weights may lie apart.
+ROUNDING = 2e-6
 
 
 def _best(found: np.ndarray, similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,19 +54,18 @@ def _best(found: np.ndarray, similar: np.ndarray) -> tuple[np.ndarray, np.ndarra
 class Model:
     """Labelled examples as a block-max inverted index.
 
-    Word ``w`` has the postings ``first[w]:first[w + 1]``: the blocks of
-    examples that have it, with its weight in each example of the block and
-    the largest of these weights.
+    ``most[w, b]`` is the largest weight of word ``w`` in block ``b`` of the
+    examples, and ``posting[w, b]`` the row of ``weight`` with its weight in
+    each example of the block; row 0, all zeros, stands for blocks without it.
     """
 
     words: dict[bytes, int]
     idf: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    first: np.ndarray
-    block: np.ndarray
-    weight: np.ndarray
     most: np.ndarray
+    posting: np.ndarray
+    weight: np.ndarray
     no_evidence: float
     slope: float = 0.0
     offset: float = 0.0
@@ -85,11 +86,12 @@ class Model:
         word, example = word.astype(np.int64), example.astype(np.int64)
         n_blocks = len(rows) // BLOCK + 1
         cells, cell = np.unique(word * n_blocks + example // BLOCK, return_inverse=True)
-        weights = np.zeros((len(cells), BLOCK))
-        weights[cell, example % BLOCK] = weight
+        weights = np.zeros((len(cells) + 1, BLOCK), np.float32)
+        weights[cell + 1, example % BLOCK] = weight
+        posting = np.zeros((len(words), n_blocks), np.int32)
+        posting.ravel()[cells] = np.arange(1, len(cells) + 1)
         ids, labels = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], float)
-        first = np.searchsorted(cells // n_blocks, np.arange(len(words) + 1))
-        model = cls(number, idf, ids, labels, first, cells % n_blocks, weights, weights.max(axis=1), no_evidence)
+        model = cls(number, idf, ids, labels, weights.max(axis=1)[posting], posting, weights, no_evidence)
         model.calibrate(rows)
         return model
 
@@ -97,42 +99,34 @@ class Model:
         counts = list(counts)
         words = [word for word, _ in counts]
         weights = (1 + np.log([count for _, count in counts])) * self.idf[words]
-        return words, weights / np.linalg.norm(weights)
+        return words, (weights / np.linalg.norm(weights)).astype(np.float32)
 
     def nearest(self, words: list[int], weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples by exact cosine, and their similarities.
 
-        The most promising blocks set a bar; then all blocks are met whose
-        bound reaches it.
+        Blocks are met in the order of their bounds, in growing groups, until
+        none is left whose bound reaches the least of the nearest so far.
         """
-        postings = list(zip(self.first[words].tolist(), self.first[1:][words].tolist(), weights.tolist(), strict=True))
-        bound = np.zeros(len(self.ids) // BLOCK + 1)
-        for start, end, weight in postings:
-            bound[self.block[start:end]] += weight * self.most[start:end]
-        first = bound > 0
-        if np.count_nonzero(first) > FIRST_BLOCKS:
-            first = bound >= max(np.partition(bound, -FIRST_BLOCKS)[-FIRST_BLOCKS], 1e-12)
-        found, similar = self._met(postings, first, but)
-        bar = similar[NEAREST - 1] - 1e-9 if len(found) == NEAREST else 0.0
-        rest = ~first & (bound > bar)
-        if rest.any():
-            more, near = self._met(postings, rest, but)
-            found, similar = _best(np.concatenate([found, more]), np.concatenate([similar, near]))
+        bound = weights @ self.most.take(words, axis=0)
+        order = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound)]
+        postings = self.posting[words]
+        found, similar = np.zeros(0, np.int64), np.zeros(0, np.float32)
+        start, size = 0, FIRST_BLOCKS
+        while start < len(order):
+            bar = similar[-1] - ROUNDING if len(found) == NEAREST else 0.0
+            blocks = order[start : start + size]
+            blocks = blocks[bound[blocks] > bar]
+            if not len(blocks):
+                break
+            scores = weights @ self.weight.take(postings[:, blocks], axis=0).reshape(len(words), -1)
+            near = np.flatnonzero(scores > bar)
+            examples = blocks[near // BLOCK] * BLOCK + near % BLOCK
+            others = examples != but
+            found = np.concatenate([found, examples[others]])
+            found, similar = _best(found, np.concatenate([similar, scores[near[others]].round(6)]))
+            start, size = start + size, 2 * size
         return found, similar
 
-    def _met(self, postings: list[tuple[int, int, float]], chosen: np.ndarray, but: int) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples in the chosen blocks."""
-        scores = np.zeros((len(chosen), BLOCK))
-        for start, end, weight in postings:
-            near = chosen[self.block[start:end]]
-            cells = slice(start, end) if near.all() else start + near.nonzero()[0]
-            scores[self.block[cells]] += weight * self.weight[cells]
-        scores = scores.ravel()
-        if but >= 0:
-            scores[but] = 0
-        found = np.flatnonzero(scores)
-        return _best(found, scores[found])
-
     def vote(self, found: np.ndarray, similar: np.ndarray) -> float:
         return float(similar @ self.labels[found] / similar.sum()) if len(found) else self.no_evidence
 
@@ -154,7 +148,8 @@ class Model:
 
     def score(self, text: bytes) -> tuple[float, list[dict]]:
         """The calibrated score of a text, and its nearest examples."""
-        counts = Counter(word for word in map(self.words.get, text.translate(_WORDS).split()) if word is not None)
+        counts = Counter(map(self.words.get, text.translate(_WORDS).split()))
+        counts.pop(None, None)
         if not counts:
             return self.no_evidence, []
         found, similar = self.nearest(*self.vector(counts.items()))

@@ -161,14 +161,12 @@ def test_nearest_examples_are_exact():
     words = [(f"w{i}".encode(), 1 + i / 7) for i in range(40)]
     rows = [(i, i % 2, [(word, rnd.randrange(1, 4)) for word, _ in rnd.sample(words, 5)]) for i in range(900)]
     model = toxicity.Model.build(words, rows, 0.1)
-    blocks = np.zeros((900 // toxicity.BLOCK + 1, toxicity.BLOCK, 40))
-    blocks[model.block, :, np.repeat(np.arange(40), np.diff(model.first))] = model.weight
-    vectors = blocks.reshape(-1, 40)[:900]
+    vectors = model.weight[model.posting].reshape(40, -1).T[:900]
     assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
     for at in range(0, 900, 60):
         held = np.flatnonzero(vectors[at])
         _, similar = model.nearest(held.tolist(), vectors[at][held])
-        assert np.allclose(similar, np.sort(vectors @ vectors[at])[::-1][: len(similar)])
+        assert np.allclose(similar, np.sort(vectors @ vectors[at])[::-1][: len(similar)], atol=1e-5)
 
 
 def test_archives_give_back_every_page(spark, tmp_path):
