@@ -3,10 +3,9 @@
 A seed hashes the words of a short window but for those that a fixed mask
 ignores, so a passage is still found after some of its words were replaced.
 The hashes of all windows of a text are joined with those of the benchmark.
-Each hit lines a text up with a benchmark item; along that line the stretch
-with most matches is sought, a mismatch costing as much as four matches.  It is
-a leak if it has at least ``min_words`` equal words and ``min_similarity`` of
-its words are equal.
+Each hit lines a text up with a benchmark item.  A stretch of that line is a
+leak if it has at least ``min_words`` equal words and ``min_similarity`` of its
+words are equal; the one with most equal words is told.
 
 The benchmark is shipped to the tasks in blocks of bounded size, and the texts
 pass the blocks one after the other, so any benchmark can be used and no text
@@ -21,6 +20,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,11 @@ from pyspark.sql import functions as F
 
 from ordergate.llm.common import read, rows_and_bytes, slices, word_bytes_table
 
-#: Window positions that a seed keeps (1) and ignores (0).
+#: Window positions that a seed keeps (1) and ignores (0).  However the replaced words lie,
+#: a stretch with ten equal words and four in five equal has a window that one of these finds.
 MASKS = ("11111", "1101011", "110010011", "1010010101")
 BLOCK_BYTES = 16 << 20
 SLICE_BYTES = 2 << 20
-MISMATCH = 4
 
 _WORDS = word_bytes_table()
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -75,11 +75,25 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return _mix(total)
 
 
+def longest_stretch(equal: np.ndarray, similarity: Fraction) -> tuple[int, int]:
+    """Begin and end of the stretch with most equal words among those similar enough, of several the shortest."""
+    count = np.concatenate([[0], np.cumsum(equal)])
+    # Over a stretch that is similar enough, this total does not fall.
+    total = count * similarity.denominator - np.arange(len(count)) * similarity.numerator
+    earliest = np.searchsorted(-np.minimum.accumulate(total), -total)
+    begin = np.searchsorted(count, count[earliest], "right") - 1
+    n_equal = count - count[earliest]
+    ends = np.flatnonzero(n_equal == n_equal.max())
+    end = ends[np.argmin(ends - begin[ends])]
+    return int(begin[end]), int(end)
+
+
 class Benchmark:
     """The seeds of a block of benchmark items."""
 
     def __init__(self, ids: list[int], texts: list[bytes], min_words: int, min_similarity: float) -> None:
-        self.ids, self.min_words, self.min_similarity = ids, min_words, min_similarity
+        self.ids, self.min_words = ids, min_words
+        self.min_similarity = Fraction(min_similarity).limit_denominator(1_000_000)
         self.words, self.bounds = hash_words(texts)
         self.tables = []
         for mask in MASKS:
@@ -120,12 +134,11 @@ class Benchmark:
                 if end - start < self.min_words:
                     continue
                 equal = words[start:end] == self.words[start - shift : end - shift]
-                total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -MISMATCH))])
-                lowest = np.minimum.accumulate(total)
-                stop = int(np.argmax(total - lowest))
-                begin = int(np.argmax(total[: stop + 1] == lowest[stop]))
-                n_equal = int(equal[begin:stop].sum())
-                if n_equal >= self.min_words and n_equal >= self.min_similarity * (stop - begin):
+                if np.count_nonzero(equal) < self.min_words:
+                    continue
+                begin, stop = longest_stretch(equal, self.min_similarity)
+                n_equal = int(np.count_nonzero(equal[begin:stop]))
+                if n_equal >= self.min_words:
                     known = best[text].get(item)
                     if known is None or n_equal > known["n_equal"]:
                         best[text][item] = {

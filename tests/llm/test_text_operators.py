@@ -109,6 +109,22 @@ def test_benchmark_passages(spark):
     assert found == {1: [(7, 40, 40)], 2: [(7, 40, 37)], 3: [], 4: [], 5: []}
 
 
+def test_short_benchmark_items_with_replaced_words_equal_brute_force():
+    rnd = random.Random(8)
+    items = [[f"w{at}x{i}" for i in range(rnd.randrange(15, 31))] for at in range(300)]
+    items[0] = items[0][:15]
+    texts, want = [], []
+    for at, words in enumerate(items):
+        gone = {5, 10} if at == 0 else set(rnd.sample(range(len(words)), rnd.randrange(len(words) // 3)))
+        texts.append(" ".join(["before", *("other" if i in gone else word for i, word in enumerate(words)), "after"]).encode())
+        stretches = [(i, j, sum(k not in gone for k in range(i, j))) for i in range(len(words)) for j in range(i + 1, len(words) + 1)]
+        leaks = [(n, i - j) for i, j, n in stretches if n >= 10 and 5 * n >= 4 * (j - i)]
+        want.append([(at, *max(leaks))] if leaks else [])
+    benchmark = decontaminate.Benchmark(list(range(300)), [" ".join(words).encode() for words in items], 10, 0.8)
+    found = [[(leak["item_id"], leak["n_equal"], -leak["n_words"]) for leak in leaks] for leaks in benchmark.leaks(texts)]
+    assert want[0] == [(0, 13, -15)] and found == want
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     found = by_id(near_dedup.near_duplicates(docs))
 
