@@ -5,8 +5,10 @@ Each page becomes a tree of elements.  Elements that never hold an article
 reader comments) are cut away by tag, role or name.  Every paragraph left
 passes points for its length and its commas to its ancestors, less with each
 level and less the more of it is links.  The ancestor with most points is the
-container.  An ``article`` around it is taken whole; otherwise the container
-is joined by those of its siblings that are not mostly links.
+container.  An ``article`` around it is taken whole.  Otherwise an article may
+lie in several sections, so the container's ancestors are climbed as far as
+they hold other paragraphs, and on each level the siblings that are not mostly
+links join it.
 
 A block's white space becomes single spaces, and blocks follow each other in
 page order with one space between.  No block is left out for being short.
@@ -34,6 +36,7 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that hold no article text.
 CUT_TAGS = frozenset(
     "head script style noscript template iframe object svg math canvas audio video nav footer aside form button select"
@@ -176,23 +179,35 @@ class Page(HTMLParser):
                     above, share = parents[above], 1 / (2 * level)
                     if above < 0:
                         break
+        # Own text that is no heading and not mostly links, and how many such pieces an element and its children hold.
+        plain = [2 * links_in[at] < text_in[at] and tags[at] not in HEADINGS for at in range(count)]
+        holders, told = [int(own) for own in plain], [False] * count
         for at in range(count - 1, 0, -1):
             text_in[parents[at]] += text_in[at]
             links_in[parents[at]] += links_in[at]
+            told[at] = holders[at] > 0 and 2 * links_in[at] < text_in[at]
+            holders[parents[at]] += told[at]
         best = max(range(count), key=lambda at: (points[at], -at))
         above = best
         while above >= 0:
             best = above if tags[above] == "article" else best
             above = parents[above]
 
+        path, climbed = [best], 1
+        while tags[best] != "article" and parents[path[-1]] >= 0:
+            path.append(parents[path[-1]])
+            if holders[path[-1]] > told[path[-2]]:
+                climbed = len(path)
+        around = set(path[1:climbed])
+        levels = {parents[at] for at in path[:climbed]} if tags[best] != "article" else set()
         kept = [False] * count
         kept[best] = True
         for at in range(1, count):
-            beside = tags[best] != "article" and parents[at] == parents[best] and 2 * links_in[at] < text_in[at]
+            beside = parents[at] in levels and at not in around and 2 * links_in[at] < text_in[at]
             kept[at] = not cut[at] and (kept[at] or kept[parents[at]] or beside)
         pieces, last = [], -1
         for at, text in self.texts:
-            if kept[at]:
+            if kept[at] or (block[at] in around and plain[block[at]] and not cut[at]):
                 pieces += [text] if block[at] == last else [" ", text]
                 last = block[at]
         return " ".join("".join(pieces).split())

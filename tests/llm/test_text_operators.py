@@ -271,6 +271,16 @@ def test_repeated_lines_equal_brute_force(docs, texts):
         ("<script>var a='</p>';</script><div class='post with-sidebar'><h1>T</h1><p>One, two.</p></div><div id=comments><p>I, too, say so.</p></div>", "T One, two."),
         ("<header>Site</header><main><header><h1>T</h1></header><p>Body.</p><form>Sign up</form><aside>More</aside></main>", "T Body."),
         ("<div class=cookie-notice>We use, many, cookies.</div><div><p>Long enough, and fine.</p><p>Ok.</p></div>", "Long enough, and fine. Ok."),
+        (
+            "<div><ul><li><a>Home</a></ul></div><div class=content>"
+            + "".join(f"<section><h2>{n}</h2><div><p>Part {n}, one.</p><p>Part {n}, two.</p></div></section>" for n in "ABC")
+            + "</div>",
+            "A Part A, one. Part A, two. B Part B, one. Part B, two. C Part C, one. Part C, two.",
+        ),
+        (
+            "<div>Intro <b>here</b>.<div><section><div><p>One, two, three, four.</p></div></section></div><div><section><div><p>Five.</p></div></section></div></div>",
+            "Intro here. One, two, three, four. Five.",
+        ),
     ],
 )
 def test_main_text(html, text):
