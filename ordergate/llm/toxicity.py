@@ -1,17 +1,16 @@
 """Toxicity of texts, judged by their nearest labelled examples.
 
-A model is a bounded sample of labelled texts (``max_examples``).  Of their
-words, those are kept whose presence is tied to the label by a log-likelihood
-ratio of at least ``min_ratio``; TF-IDF vectors over these words form an
-inverted index in blocks of examples, with the largest weight of each word in
-each block.  A text meets the blocks in the order of their upper bounds until
-no block can hold a nearer example, so its nearest examples by cosine are
-exact.  They vote with their similarity, and a logistic curve fitted to the
-examples' own votes, each without itself, turns votes into calibrated scores.
-The nearest examples are the evidence.
-
-Word counts are made by Spark; the driver gets the sample's few tied words and
-ships the index, whose size the sample bounds.  Every text is then scored
+A model is a bounded sample of labelled texts (``max_examples``) as TF-IDF
+vectors over all of their words.  A word's IDF is
+multiplied by its log-likelihood ratio with the label, so words that come with
+one label outweigh the topic of a text, however few examples there are.  Each
+text is compared with all examples, so its nearest ones by cosine are exact.
+They vote with their similarity, and a logistic curve fitted to the examples'
+own votes, each without itself, turns votes into calibrated scores.  The nearest
+examples are the evidence.
+
+Words are counted by Spark; the driver gets the word counts of the sample and
+ships the vectors, whose size the sample bounds.  Every text is then scored
 whole where it lies, without a shuffle.
 
 A text that shares no word with an example gets the score of such examples, as
@@ -25,6 +24,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -34,108 +34,103 @@ from pyspark.sql import functions as F
 from ordergate.llm.common import read, rows_and_bytes, word_bytes_table, written
 
 _WORDS = word_bytes_table()
-BLOCK = 64
 NEAREST = 21
-FIRST_BLOCKS = 8
-#: How far two sums of the same single-precision weights may lie apart.
-ROUNDING = 2e-6
-
-
-def _best(found: np.ndarray, similar: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest examples, of equally near ones the first."""
-    if len(found) > NEAREST:
-        near = similar >= np.partition(similar, -NEAREST)[-NEAREST]
-        found, similar = found[near], similar[near]
-    order = np.lexsort([found, -similar])[:NEAREST]
-    return found[order], similar[order]
+#: So many texts are compared at a time; always the same number, so that sums are rounded alike.
+BATCH = 32
+#: Words in at least this share of the examples are kept as full rows.
+COMMON = 1 / 8
 
 
 @dataclass
 class Model:
-    """Labelled examples as a block-max inverted index.
+    """Labelled examples as unit vectors over words, numbered from the most common one.
 
-    ``most[w, b]`` is the largest weight of word ``w`` in block ``b`` of the
-    examples, and ``posting[w, b]`` the row of ``weight`` with its weight in
-    each example of the block; row 0, all zeros, stands for blocks without it.
+    ``common`` has a row for each of the most common words, with its weight in
+    every example.  The examples that hold word ``w`` of the others are
+    ``example[start[w] : start[w + 1]]``, with their ``weight``.
     """
 
     words: dict[bytes, int]
-    idf: np.ndarray
+    value: np.ndarray
     ids: np.ndarray
     labels: np.ndarray
-    most: np.ndarray
-    posting: np.ndarray
+    common: np.ndarray
+    start: np.ndarray
+    example: np.ndarray
     weight: np.ndarray
     no_evidence: float
     slope: float = 0.0
     offset: float = 0.0
 
     @classmethod
-    def build(cls, words: list[tuple[bytes, float]], rows: list[tuple[int, int, list[tuple[bytes, int]]]], no_evidence: float) -> Model:
-        """``words`` with their IDF; ``rows``: id, label, and word counts of each example."""
+    def build(cls, words: list[tuple[bytes, float]], rows: Iterable[tuple[int, int, Iterable[tuple[bytes, int]]]]) -> Model:
+        """``words`` with their value; ``rows``: id, label, and word counts of each example, other words being ignored."""
         number = {word: at for at, (word, _) in enumerate(words)}
-        idf = np.array([idf for _, idf in words], float)
-        # Examples with the same rarest word lie together, which keeps block bounds tight.
-        rows = sorted(rows, key=lambda row: (max((idf[number[word]], word) for word, _ in row[2]), row[0]))
-        entries = []
-        for at, (_, _, counts) in enumerate(rows):
-            at_words = np.array([number[word] for word, _ in counts])
-            weights = (1 + np.log([count for _, count in counts])) * idf[at_words]
-            entries.append(np.stack([at_words, np.full(len(counts), at), weights / np.linalg.norm(weights)]))
-        word, example, weight = np.concatenate(entries, axis=1) if entries else np.zeros((3, 0))
-        word, example = word.astype(np.int64), example.astype(np.int64)
-        n_blocks = len(rows) // BLOCK + 1
-        cells, cell = np.unique(word * n_blocks + example // BLOCK, return_inverse=True)
-        weights = np.zeros((len(cells) + 1, BLOCK), np.float32)
-        weights[cell + 1, example % BLOCK] = weight
-        posting = np.zeros((len(words), n_blocks), np.int32)
-        posting.ravel()[cells] = np.arange(1, len(cells) + 1)
-        ids, labels = np.array([row[0] for row in rows]), np.array([row[1] for row in rows], float)
-        model = cls(number, idf, ids, labels, weights.max(axis=1)[posting], posting, weights, no_evidence)
-        model.calibrate(rows)
+        value = np.array([value for _, value in words], float)
+        examples = sorted(((at, label, _vector(number, value, counts)) for at, label, counts in rows), key=lambda row: row[:2])
+        without = [label for _, label, (held, _) in examples if not len(held)]
+        no_evidence = (sum(without) + 0.1) / (len(without) + 1)
+        examples = [row for row in examples if len(row[2][0])]
+        ids, labels, vectors = ([row[part] for row in examples] for part in range(3))
+        word = np.concatenate([held for held, _ in vectors]) if vectors else np.zeros(0, np.int32)
+        held_by = np.bincount(word, minlength=len(words))
+        order = np.argsort(-held_by, kind="stable")
+        place = np.argsort(order).astype(np.int32)
+        for held, _ in vectors:
+            held[:] = place[held]
+        n_common = int(np.count_nonzero(held_by >= max(1, COMMON * len(ids))))
+        common = np.zeros((n_common, len(ids)), np.float32)
+        for at, (held, weight) in enumerate(vectors):
+            common[held[held < n_common], at] = weight[held < n_common]
+        word, example = place[word], np.repeat(np.arange(len(ids), dtype=np.int32), [len(held) for held, _ in vectors])
+        weight = np.concatenate([weight for _, weight in vectors]) if vectors else np.zeros(0, np.float32)
+        rare = np.flatnonzero(word >= n_common)
+        rare = rare[np.argsort(word[rare], kind="stable")]
+        start = np.searchsorted(word[rare], np.arange(len(words) + 1))
+        for known, at in number.items():
+            number[known] = int(place[at])
+        model = cls(number, value[order], np.array(ids), np.array(labels, float), common, start, example[rare], weight[rare], no_evidence)
+        model.calibrate(vectors)
         return model
 
-    def vector(self, counts: Iterable[tuple[int, int]]) -> tuple[list[int], np.ndarray]:
-        counts = list(counts)
-        words = [word for word, _ in counts]
-        weights = (1 + np.log([count for _, count in counts])) * self.idf[words]
-        return words, (weights / np.linalg.norm(weights)).astype(np.float32)
-
-    def nearest(self, words: list[int], weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples by exact cosine, and their similarities.
-
-        Blocks are met in the order of their bounds, in growing groups, until
-        none is left whose bound reaches the least of the nearest so far.
-        """
-        bound = weights @ self.most.take(words, axis=0)
-        order = np.argsort(-bound, kind="stable")[: np.count_nonzero(bound)]
-        postings = self.posting[words]
-        found, similar = np.zeros(0, np.int64), np.zeros(0, np.float32)
-        start, size = 0, FIRST_BLOCKS
-        while start < len(order):
-            bar = similar[-1] - ROUNDING if len(found) == NEAREST else 0.0
-            blocks = order[start : start + size]
-            blocks = blocks[bound[blocks] > bar]
-            if not len(blocks):
-                break
-            scores = weights @ self.weight.take(postings[:, blocks], axis=0).reshape(len(words), -1)
-            near = np.flatnonzero(scores > bar)
-            examples = blocks[near // BLOCK] * BLOCK + near % BLOCK
-            others = examples != but
-            found = np.concatenate([found, examples[others]])
-            found, similar = _best(found, np.concatenate([similar, scores[near[others]].round(6)]))
-            start, size = start + size, 2 * size
-        return found, similar
+    def similarities(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The cosine of up to ``BATCH`` vectors with every example."""
+        common = np.zeros((BATCH, len(self.common)), np.float32)
+        for row, (words, weights) in zip(common, vectors, strict=False):
+            often = words < len(self.common)
+            row[words[often]] = weights[often]
+        similar = (common @ self.common)[: len(vectors)]
+        for row, (words, weights) in zip(similar, vectors, strict=True):
+            seldom = words >= len(self.common)
+            starts, ends = self.start[words[seldom]], self.start[words[seldom] + 1]
+            parts = [slice(*part) for part in zip(starts.tolist(), ends.tolist(), strict=True)]
+            if parts:
+                weight = np.concatenate([self.weight[part] for part in parts]) * np.repeat(weights[seldom], ends - starts)
+                row += np.bincount(np.concatenate([self.example[part] for part in parts]), weight, len(row))
+        return similar.round(6)
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], but: Iterable[int] = ()) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each vector its nearest examples, of equally near ones the first,
+        and their similarities; without the example that ``but`` names for it."""
+        similar = self.similarities(vectors)
+        for row, own in zip(similar, but, strict=False):
+            row[own] = 0
+        found = []
+        for row in similar:
+            least = np.partition(row, -NEAREST)[-NEAREST] if len(row) > NEAREST else 0
+            near = np.flatnonzero((row >= least) & (row > 0))
+            near = near[np.argsort(-row[near], kind="stable")][:NEAREST]
+            found.append((near, row[near]))
+        return found
 
     def vote(self, found: np.ndarray, similar: np.ndarray) -> float:
         return float(similar @ self.labels[found] / similar.sum()) if len(found) else self.no_evidence
 
-    def calibrate(self, rows: list[tuple[int, int, list[tuple[bytes, int]]]]) -> None:
+    def calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
         """Fit the logistic curve from votes to labels, by Newton's method with a weak prior."""
         votes = []
-        for at, (_, _, counts) in enumerate(rows):
-            words, weights = self.vector((self.words[word], count) for word, count in counts)
-            votes.append(self.vote(*self.nearest(words, weights, but=at)))
+        for at in range(0, len(vectors), BATCH):
+            votes += [self.vote(*near) for near in self.nearest(vectors[at : at + BATCH], but=range(at, len(vectors)))]
         x = np.stack([votes, np.ones(len(votes))], axis=1) if votes else np.zeros((0, 2))
         curve, prior = np.zeros(2), np.diag([1e-2, 1e-2])
         for _ in range(50):
@@ -146,16 +141,25 @@ class Model:
                 break
         self.slope, self.offset = max(float(curve[0]), 0.0), float(curve[1])
 
-    def score(self, text: bytes) -> tuple[float, list[dict]]:
-        """The calibrated score of a text, and its nearest examples."""
-        counts = Counter(map(self.words.get, text.translate(_WORDS).split()))
-        counts.pop(None, None)
-        if not counts:
-            return self.no_evidence, []
-        found, similar = self.nearest(*self.vector(counts.items()))
-        score = 1 / (1 + np.exp(-(self.slope * self.vote(found, similar) + self.offset)))
-        evidence = zip(self.ids[found[:5]].tolist(), self.labels[found[:5]].tolist(), similar[:5].tolist(), strict=True)
-        return float(score), [{"id": at, "label": int(label), "similarity": near} for at, label, near in evidence]
+    def scores(self, texts: Iterable[bytes]) -> Iterator[tuple[float, list[dict]]]:
+        """The calibrated score of each text, and its nearest examples."""
+        for some in batched(texts, BATCH):
+            counts = [Counter(text.translate(_WORDS).split()) for text in some]
+            for found, similar in self.nearest([_vector(self.words, self.value, held.items()) for held in counts]):
+                if not len(found):
+                    yield self.no_evidence, []
+                    continue
+                score = 1 / (1 + np.exp(-(self.slope * self.vote(found, similar) + self.offset)))
+                evidence = zip(self.ids[found[:5]].tolist(), self.labels[found[:5]].tolist(), similar[:5].tolist(), strict=True)
+                yield float(score), [{"id": at, "label": int(label), "similarity": near} for at, label, near in evidence]
+
+
+def _vector(number: dict[bytes, int], value: np.ndarray, counts: Iterable[tuple[bytes, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The known words of a text, and their weights in its unit vector."""
+    known = [(number[word], count) for word, count in counts if word in number]
+    words, times = np.array(known, np.int32).reshape(-1, 2).T
+    weights = (1 + np.log(times)) * value[words]
+    return words, (weights / max(np.linalg.norm(weights), 1e-30)).astype(np.float32)
 
 
 def fit(
@@ -165,13 +169,10 @@ def fit(
     text_col: str = "text",
     label_col: str = "toxic",
     max_examples: int = 20_000,
-    min_texts: int = 3,
-    min_ratio: float = 16.0,
 ) -> Model:
     """Learn from the labelled texts, or from ``max_examples`` of them chosen by a hash of their ids.
 
-    Words count that at least ``min_texts`` examples have and whose
-    log-likelihood ratio with the label is at least ``min_ratio``.
+    All their words count, each by its IDF and its log-likelihood ratio with the label.
     """
     chosen = (
         labels.where(F.col(label_col).isNotNull())
@@ -185,14 +186,12 @@ def fit(
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"], strict=True):
                 words = Counter(text.as_py().translate(_WORDS).split())
-                columns = [pa.repeat(row["id"], len(words)), pa.repeat(row["label"], len(words))]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(words.keys(), pa.binary()), pa.array(words.values(), pa.int32())],
-                    ["id", "label", "word", "count"],
-                )
+                columns = [[row["id"].as_py()], [row["label"].as_py()], [list(words)], [list(words.values())]]
+                types = [pa.int64(), pa.int32(), pa.list_(pa.binary()), pa.list_(pa.int32())]
+                yield pa.RecordBatch.from_arrays([pa.array(*x) for x in zip(columns, types, strict=True)], ["id", "label", "words", "counts"])
 
     counts = written(
-        rows_and_bytes(texts, "text", ["id", "label"]).mapInArrow(count, "id bigint, label int, word binary, count int"),
+        rows_and_bytes(texts, "text", ["id", "label"]).mapInArrow(count, "id bigint, label int, words array<binary>, counts array<int>"),
         "example-words",
     )
     total = chosen.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
@@ -206,23 +205,20 @@ def fit(
     ratio = 2 * (
         part(a) + part(b) + part(c) + part(d) - part(a + b) - part(c + d) - part(a + c) - part(b + d) + part(F.lit(float(n)))
     )
+    # A word that both labels have alike weighs nothing; rounding must not make it the only one that counts.
+    value = F.log1p(n / F.col("n")) * F.round(ratio, 6)
     words = (
-        counts.groupBy("word")
+        counts.select("label", F.explode("words").alias("word"))
+        .groupBy("word")
         .agg(F.count("*").cast("double").alias("n"), F.sum("label").cast("double").alias("a"))
-        .where((F.col("n") >= min_texts) & (ratio >= min_ratio))
-        .select("word", F.log1p(n / F.col("n")).alias("idf"))
-    ).collect()
-    known = docs.sparkSession.createDataFrame([(bytes(row.word),) for row in words], "word binary")
-    rows = (
-        counts.join(F.broadcast(known), "word")
-        .groupBy("id", "label")
-        .agg(F.collect_list(F.struct("word", "count")).alias("counts"))
-        .collect()
+        .select("word", value.alias("value"))
+        .where("value > 0")
+        .orderBy("word")
+        .toArrow()
     )
-    examples = [(row.id, row.label, [(bytes(word), count) for word, count in row.counts]) for row in rows]
-    others, toxic = n - len(examples), positive - sum(row[1] for row in examples)
-    no_evidence = (max(toxic, 0) + 0.1) / (max(others, 0) + 1)
-    return Model.build(sorted((bytes(row.word), row.idf) for row in words), examples, no_evidence)
+    # One part at a time, so that the driver never holds all words of the sample as objects.
+    rows = ((row.id, row.label, zip(row.words, row.counts, strict=True)) for row in counts.toLocalIterator())
+    return Model.build(list(zip(*(column.to_pylist() for column in words.columns), strict=True)), rows)
 
 
 def score_texts(docs: DataFrame, model: Model, text_col: str = "text", keep: Iterable[str] = ("doc_id",)) -> DataFrame:
@@ -231,7 +227,7 @@ def score_texts(docs: DataFrame, model: Model, text_col: str = "text", keep: Ite
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scored = [model.score(text.as_py()) for text in batch["text"]]
+            scored = list(model.scores(text.as_py() for text in batch["text"]))
             scores = pa.array([score for score, _ in scored], pa.float64())
             evidence = pa.array([evidence for _, evidence in scored], pa.list_(near))
             yield pa.RecordBatch.from_arrays([batch["row"], scores, evidence], ["row", "score", "evidence"])

@@ -176,15 +176,29 @@ def test_nearest_examples_are_exact():
     rnd = random.Random(5)
     words = [(f"w{i}".encode(), 1 + i / 7) for i in range(40)]
     rows = [(i, i % 2, [(word, rnd.randrange(1, 4)) for word, _ in rnd.sample(words, 5)]) for i in range(900)]
-    model = toxicity.Model.build(words, rows, 0.1)
-    vectors = model.weight[model.posting].reshape(40, -1).T[:900]
-    assert np.allclose(np.linalg.norm(vectors, axis=1), 1)
+    model = toxicity.Model.build(words, rows)
+    vectors = np.zeros((900, 40), np.float32)
+    for vector, (_, _, counts) in zip(vectors, rows, strict=True):
+        for word, count in counts:
+            vector[model.words[word]] = (1 + np.log(count)) * dict(words)[word]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert 0 < len(model.common) < 40
     for at in range(0, 900, 60):
         held = np.flatnonzero(vectors[at])
-        _, similar = model.nearest(held.tolist(), vectors[at][held])
+        [(found, similar)] = model.nearest([(held, vectors[at][held])])
+        assert len(found) == toxicity.NEAREST and np.allclose(similar, (vectors @ vectors[at])[found], atol=1e-5)
         assert np.allclose(similar, np.sort(vectors @ vectors[at])[::-1][: len(similar)], atol=1e-5)
 
 
+def test_toxicity_with_few_labels(spark):
+    """Of 52 labelled texts six are toxic, and each of two words stands in three of these only."""
+    rows = [(i, prose(300 + i, 40) + (f" {('grunk', 'blarf')[i % 2]}" if i < 6 else ""), int(i < 6)) for i in range(52)]
+    rows += [(52 + i, prose(400 + i, 40) + (f" {('grunk', 'blarf')[i % 2]}" if i < 6 else ""), None) for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    scores = {row.row.doc_id: row.score for row in toxicity.score_texts(table, toxicity.fit(table, table)).collect()}
+    assert [i for i, score in sorted(scores.items()) if score >= 0.7] == [*range(6), *range(52, 58)]
+
+
 def test_archives_give_back_every_page(spark, tmp_path):
     html = "<p>Tricky \r\n\r\nWARC/1.1\r\n\n page</p>" * 5
     rows = [(3, "http://a.example/x?y#z", html), (2, None, html), (5, "http://b.example/", html), (4, "u", "tiny"), (6, "v", "tiny"), (7, "w", None)]
