@@ -10,13 +10,13 @@ work, so one very common phrase is one row per block and never one per document.
    ``ANCHOR`` words in it that hashes lowest, which equal phrases share.  Phrases
    in a row with one anchor travel together.  Grouped by anchor, then by phrase,
    they show which ones start in several documents, and in which one first.
-2. *Automata.*  Every block gets back the places of its recurring phrases, one
-   for each.  The phrases are compiled to automata of at most ``SHARD`` phrases,
-   every word standing as one letter.
+2. *Automata.*  Every block gets back the places of its recurring passages, one
+   for each.  They are compiled to automata of at most ``SHARD`` passages, every
+   word spelled in a few letters.
 3. *Streaming.*  All documents of the block run through its automata, which give
    every occurrence, in every document.
 
-So a document only meets automata of phrases that its own block holds, and work
+So a document only meets automata of passages that its own block holds, and work
 grows with the text.  Which phrases recur is told by 96-bit hashes; occurrences
 are matched by the words themselves.
 
@@ -27,7 +27,7 @@ as one document, as do rows without one, which come before all others.
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import count
+from itertools import chain, compress, count
 
 import ahocorasick
 import numpy as np
@@ -41,9 +41,8 @@ from ordergate.llm.words import gram_hashes, mixed, word_hashes
 ANCHOR = 3
 SHARD = 100_000
 LOWEST = -(1 << 63)
-#: Numbers from here on take two letters: few first ones, and second ones above these.
-LETTERS = 1 << 20
-FIRST_LETTERS = 1 << 12
+#: How many different letters spell the words of a block.
+LETTERS = 256
 
 
 def _in_order(block: pa.Table) -> pa.Table:
@@ -92,27 +91,42 @@ def _passages(length: int):
 
 
 def _letters(numbers: np.ndarray) -> tuple[str, int]:
-    """``numbers`` as text, and how many letters each one takes."""
+    """``numbers`` as text, and how many letters each one takes.
+
+    Few different letters keep the branches of an automaton's nodes few, which
+    it goes through one by one.
+    """
     width = 1
-    if len(numbers) and numbers.max() >= LETTERS:
-        width = 2
-        numbers = np.stack([numbers // LETTERS, numbers % LETTERS + FIRST_LETTERS], axis=1)
-    return numbers.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass"), width
+    while len(numbers) and numbers.max() >= LETTERS**width:
+        width += 1
+    digits = [numbers // LETTERS**at % LETTERS for at in reversed(range(width))]
+    return np.stack(digits, axis=1).astype("<u4").tobytes().decode("utf-32-le"), width
 
 
-def occurrences(letters: str, places: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where in ``letters`` the ``length`` letters at one of ``places`` stand, and at which of them."""
-    ends, which = [], []
-    for start in range(0, len(places), SHARD):
+def occurrences(letters: str, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ends in ``letters`` of the passages that lie between ``starts`` and ``ends``, and which one ends there."""
+    found = [np.zeros((0, 2), np.int64)]
+    for shard in range(0, len(starts), SHARD):
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for at, place in enumerate(places[start : start + SHARD].tolist(), start):
-            automaton.add_word(letters[place : place + length], at)
+        bounds = zip(starts[shard : shard + SHARD].tolist(), ends[shard : shard + SHARD].tolist(), strict=True)
+        for at, (start, end) in enumerate(bounds, shard):
+            automaton.add_word(letters[start:end], at)
         automaton.make_automaton()
-        found = np.array(list(automaton.iter(letters)), np.int64).reshape(-1, 2)
-        ends.append(found[:, 0])
-        which.append(found[:, 1])
-    none = np.zeros(0, np.int64)
-    return np.concatenate([none, *ends]) - length + 1, np.concatenate([none, *which])
+        found.append(np.array(list(automaton.iter(letters)), np.int64).reshape(-1, 2))
+    ends, which = np.concatenate(found).T
+    return ends + 1, which
+
+
+def _joined(found: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The phrases ``found`` that follow each other in one passage and have one
+    owner, as a single passage: its first word, its end, and the owner."""
+    place, at, owner = (found[name].to_numpy() for name in ("place", "at", "owner"))
+    order = np.lexsort((at, place))
+    place, at, owner = place[order].astype(np.int64), at[order], owner[order]
+    parts = (np.diff(place, prepend=-1) != 0) | (np.diff(at, prepend=0) != 1) | (np.diff(owner, prepend=0) != 0)
+    firsts = np.flatnonzero(parts)
+    lasts = np.append(firsts[1:], len(place))[: len(firsts)] - 1
+    return place[firsts] + at[firsts], place[lasts] + at[lasts] + length, owner[firsts]
 
 
 def _without_phrases(length: int):
@@ -124,20 +138,22 @@ def _without_phrases(length: int):
         gone = np.zeros(bounds[-1] + 1, np.int64)
         if found.num_rows:
             numbers = defaultdict(count().__next__)
-            spelled = np.fromiter((numbers[word] for words in texts for word in words), np.int64, bounds[-1])
-            letters, width = _letters(spelled)
-            start, which = occurrences(letters, found["place"].to_numpy() * width, length * width)
-            start //= width
+            letters, width = _letters(np.fromiter(map(numbers.__getitem__, chain.from_iterable(texts)), np.int64, bounds[-1]))
+            starts, ends, owners = _joined(found, length)
+            end, which = occurrences(letters, starts * width, ends * width)
+            between_words = end % width == 0
+            end, which = end[between_words] // width, which[between_words]
+            start = end - (ends - starts)[which]
             text = np.searchsorted(bounds, start, "right") - 1
-            later = (start + length <= bounds[text + 1]) & (ids[text] > found["owner"].to_numpy()[which])
+            later = (end <= bounds[text + 1]) & (ids[text] > owners[which])
             np.add.at(gone, start[later], 1)
-            np.add.at(gone, start[later] + length, -1)
+            np.add.at(gone, end[later], -1)
         gone = np.cumsum(gone[:-1]) > 0
         kept, removed = [], []
         for words, start, end in zip(texts, bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
             lost = gone[start:end]
             removed.append(int(lost.sum()))
-            kept.append(b" ".join([words[at] for at in np.flatnonzero(~lost).tolist()] if removed[-1] else words))
+            kept.append(b" ".join(compress(words, (~lost).tolist()) if removed[-1] else words))
         return pa.table({"id": block["doc"], "text": pa.array(kept, pa.binary()), "n_words": sizes, "n_removed": pa.array(removed, pa.int64())})
 
     return run
@@ -162,7 +178,7 @@ def remove_phrases(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select("anchor", "block", "place", "first", "last", F.posexplode("phrases").alias("at", "phrase"))
         .withColumn("owner", F.min("first").over(Window.partitionBy("anchor", "phrase").orderBy("first")))
         .where("last > owner")
-        .select("block", (F.col("place") + F.col("at")).alias("place"), "owner")
+        .select("block", "place", "at", "owner")
     )
     result = texts.cogroup(recurring.groupBy("block")).applyInArrow(
         _without_phrases(length), "id bigint, text binary, n_words bigint, n_removed bigint"

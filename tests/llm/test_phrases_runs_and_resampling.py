@@ -90,12 +90,12 @@ def test_rows_that_share_an_id_keep_their_phrases(spark):
     assert repeated_phrases.remove_phrases(empty).collect() == []
 
 
-def test_many_different_words_take_two_letters_each(monkeypatch):
+def test_words_are_spelled_in_as_many_letters_as_they_need(monkeypatch):
     monkeypatch.setattr(repeated_phrases, "LETTERS", 4)
     numbers = np.array([9, 1, 5, 9, 1, 5, 0])
     letters, width = repeated_phrases._letters(numbers)
-    start, _ = repeated_phrases.occurrences(letters, np.array([0]) * width, 3 * width)
-    assert width == 2 and (start // width).tolist() == [0, 3]
+    ends, _ = repeated_phrases.occurrences(letters, np.array([0]) * width, np.array([3]) * width)
+    assert width == 2 and (ends // width).tolist() == [3, 6]
 
 
 def test_hashes_of_words_do_not_depend_on_how_a_text_is_cut():
