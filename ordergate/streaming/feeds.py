@@ -341,7 +341,7 @@ def _stateful_order_stream(
 
 
 def _update_outputs(decided: DataFrame, orders: DataFrame):
-    new_orders = RP.apply_last_images(orders, decided, decided)
+    new_orders = RP.apply_last_images(orders, decided)
     with_date = lookups.lookup(
         decided,
         orders,
