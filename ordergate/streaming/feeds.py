@@ -24,6 +24,7 @@ holds.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -226,174 +227,165 @@ def stream_decision_counts(spark: SparkSession, data_dir: str, out_dir: str | No
 
 # --- stateful order streams -----------------------------------------------------
 
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.LongType()),
-        T.StructField("max_id", T.LongType()),
-        T.StructField("max_arrival", T.TimestampNTZType()),
-        T.StructField("max_id_before_max_arrival", T.LongType()),
-    ]
-)
+PROGRESS_SCHEMA = T.StructType([T.StructField("key", T.LongType()), T.StructField("max_id", T.LongType())])
 
 
-def late_in_stream(batch: DataFrame, progress: DataFrame | None, key: str, id_col: str) -> DataFrame:
-    """Flag changes overtaken by a greater id of the same key that arrived
-    strictly earlier, in this micro-batch or an earlier one.
+@dataclass(frozen=True)
+class OrderStream:
+    """What sets one stream of order changes apart from another.
 
-    Earlier micro-batches are summarised per key by the greatest id, the
-    latest arrival and the greatest id that arrived before that latest
-    arrival, which is enough when micro-batches follow arrival order.
+    ``decide`` replays changes against orders, ``apply`` gives the orders after
+    them, and ``audit`` the rows to log, judged with the orders that the stream
+    started from.
     """
+
+    job: str
+    feed: str
+    schema: T.StructType
+    key: str
+    id_col: str
+    decision: T.StructType
+    decide: Callable[[DataFrame, DataFrame], DataFrame]
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
+    audit: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+
+
+def late_in_stream(batch: DataFrame, progress: DataFrame | None, key: str, id_col: str) -> DataFrame:
+    """Flag as ``late`` the changes overtaken by a greater id of the same key that
+    arrived strictly earlier, among these rows or among those ``progress`` sums up."""
     within = RP.late_changes(batch, key, id_col).select(id_col, F.col("overtaken_by").alias("__within"))
     flagged = batch.join(within, on=id_col, how="left")
+    late = F.col("__within").isNotNull()
     if progress is not None:
-        p = progress.withColumnRenamed("key", key)
-        flagged = flagged.join(p, on=key, how="left")
-        before = F.when(F.col("arrived_at") > F.col("max_arrival"), F.col("max_id")).otherwise(
-            F.col("max_id_before_max_arrival")
-        )
-        earlier = F.when(before > F.col(id_col), before)
-    else:
-        earlier = F.lit(None).cast("long")
-    flagged = flagged.withColumn("overtaken_by", F.greatest(F.col("__within"), earlier))
-    return flagged.withColumn("late", F.col("overtaken_by").isNotNull()).drop(
-        "__within", "max_id", "max_arrival", "max_id_before_max_arrival"
-    )
+        flagged = flagged.join(progress.withColumnRenamed("key", key), on=key, how="left")
+        late = late | F.coalesce(F.col("max_id") > F.col(id_col), F.lit(False))
+    return flagged.select(*batch.columns, late.alias("late"))
 
 
 def next_progress(batch: DataFrame, progress: DataFrame | None, key: str, id_col: str) -> DataFrame:
-    """Fold a micro-batch into the per-key arrival summary."""
-    rows = batch.select(F.col(key).alias("key"), F.col(id_col).alias("id"), "arrived_at")
-    if progress is not None:
-        # Earlier summaries re-enter as up to two synthetic arrivals per key.
-        rows = rows.unionByName(
-            progress.select("key", F.col("max_id").alias("id"), F.col("max_arrival").alias("arrived_at"))
-        ).unionByName(
-            progress.where(F.col("max_id_before_max_arrival").isNotNull()).select(
-                "key",
-                F.col("max_id_before_max_arrival").alias("id"),
-                (F.col("max_arrival") - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(0.000001))).alias(
-                    "arrived_at"
-                ),
-            )
-        )
-    per_key = rows.groupBy("key").agg(F.max("id").alias("max_id"), F.max("arrived_at").alias("max_arrival"))
-    below = (
-        rows.join(per_key.select("key", "max_arrival"), on="key")
-        .where(F.col("arrived_at") < F.col("max_arrival"))
-        .groupBy("key")
-        .agg(F.max("id").alias("max_id_before_max_arrival"))
-    )
-    return per_key.join(below, on="key", how="left")
+    """The greatest id of each key so far."""
+    rows = batch.select(F.col(key).alias("key"), F.col(id_col).alias("max_id"))
+    rows = rows if progress is None else rows.unionByName(progress)
+    return rows.groupBy("key").agg(F.max("max_id").alias("max_id"))
 
 
-def _stateful_order_stream(
-    spark: SparkSession,
-    data_dir: str,
-    job: str,
-    feed_name: str,
-    feed_schema: T.StructType,
-    key: str,
-    id_col: str,
-    decide: Callable[[DataFrame, DataFrame], DataFrame],
-    outputs: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame | None]],
-    decision_cols: list[str],
-    decision_schema: T.StructType,
-    out_dir: str | None,
-    max_files_per_trigger,
-) -> DataFrame:
-    """Run a replay per micro-batch against the orders as the previous
-    micro-batch left them.
-
-    Each micro-batch reads the newest committed snapshot before its own id,
-    flags late changes, decides the rest, and writes (once, under its id) the
-    flagged rows, the decisions, the per-key arrival summary, the next orders
-    snapshot and any audit rows; the decisions folder is written last and
-    marks the micro-batch done.
+def settle(stream: OrderStream, rows: DataFrame, root: str, into: str, batch_id: int, start: DataFrame) -> None:
+    """Decide ``rows`` against the orders that the versions before ``batch_id``
+    under ``root`` left, and write all that follows as that version of ``into``.
+
+    The decisions are written last and mark the version as done.
     """
-    out = output_folder(spark, job, out_dir)
+    spark = start.sparkSession
+    orders = store.read_latest_version(spark, f"{root}/orders", batch_id, schemas.SHOP_ORDERS) or start
+    progress = store.read_latest_version(spark, f"{root}/progress", batch_id, PROGRESS_SCHEMA)
+    flagged_df = late_in_stream(rows, progress, stream.key, stream.id_col)
+    flagged = store.write_table(flagged_df, store.version_folder(f"{into}/_flagged", batch_id), flagged_df.schema)
+    decided_df = stream.decide(flagged.where(~F.col("late")).drop("late"), orders)
+    decided = store.write_table(decided_df, store.version_folder(f"{into}/_decided", batch_id), decided_df.schema)
+    store.write_version(next_progress(flagged, progress, stream.key, stream.id_col), f"{into}/progress", batch_id)
+    store.write_version(stream.apply(orders, decided), f"{into}/orders", batch_id)
+    if stream.audit is not None:
+        store.write_version(stream.audit(decided, start), f"{into}/audit", batch_id)
+    late = flagged.where(F.col("late")).withColumns({"reason": F.lit(R.LATE), "accepted": F.lit(False)})
+    columns = stream.decision.fieldNames()
+    store.write_version(decided.select(*columns).unionByName(late.select(*columns)), f"{into}/decisions", batch_id)
+
+
+def run_order_stream(stream: OrderStream, spark: SparkSession, data_dir: str, out_dir: str | None, max_files_per_trigger=None) -> str:
+    """Replay a feed of order changes as it arrives; returns the output folder.
+
+    Changes that arrive at one moment are replayed together, in the order of
+    their ids.  A micro-batch may end within such a moment, so the changes of the
+    newest moment stay open and join the next micro-batch.  When the input is used
+    up, those still open are settled under ``open/``, on top of what is final; if
+    more input comes later, they are taken up again.  So the result is the same
+    wherever a feed, delivered in order of arrival, is cut.
+    """
+    out = output_folder(spark, stream.job, out_dir)
     start = tables(spark, data_dir).shop_orders
-    feed = read_stream(spark, table_path(data_dir, feed_name), feed_schema, max_files_per_trigger)
-    distinct = feed.dropDuplicates([id_col])
+    feed = read_stream(spark, table_path(data_dir, stream.feed), stream.schema, max_files_per_trigger)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         if store.committed_attempt(spark, store.version_folder(f"{out}/decisions", batch_id)) is not None:
             return
-        batch = landed(batch, f"{out}/_input", batch_id)
-        orders = store.read_latest_version(spark, f"{out}/orders", batch_id, schemas.SHOP_ORDERS) or start
-        progress = store.read_latest_version(spark, f"{out}/progress", batch_id, PROGRESS_SCHEMA)
-        flagged_df = late_in_stream(batch, progress, key, id_col)
-        flagged = store.write_table(flagged_df, store.version_folder(f"{out}/_flagged", batch_id), flagged_df.schema)
-        decided_df = decide(flagged.where(~F.col("late")).drop("late", "overtaken_by"), orders)
-        decided = store.write_table(decided_df, store.version_folder(f"{out}/_decided", batch_id), decided_df.schema)
-        new_orders, audit = outputs(decided, orders)
-        store.write_version(next_progress(flagged, progress, key, id_col), f"{out}/progress", batch_id)
-        store.write_version(new_orders, f"{out}/orders", batch_id)
-        if audit is not None:
-            store.write_version(audit, f"{out}/audit", batch_id)
-        late = flagged.where(F.col("late")).withColumn("reason", F.lit(R.LATE)).withColumn("accepted", F.lit(False))
-        store.write_version(
-            decided.select(*decision_cols).unionByName(late.select(*decision_cols)), f"{out}/decisions", batch_id
-        )
-
-    run_available(distinct, f"{out}/_checkpoint", per_batch)
-    return store.read_versions(spark, f"{out}/decisions", decision_schema)
-
-
-def _update_outputs(decided: DataFrame, orders: DataFrame):
-    new_orders = RP.apply_last_images(orders, decided)
-    with_date = lookups.lookup(
+        rows = landed(batch, f"{out}/_input", batch_id)
+        still_open = store.read_latest_version(spark, f"{out}/_newest", batch_id, stream.schema)
+        rows = rows if still_open is None else rows.unionByName(still_open)
+        newest = F.lit(rows.agg(F.max("arrived_at")).first()[0])
+        store.write_version(rows.where(F.col("arrived_at") == newest), f"{out}/_newest", batch_id)
+        settle(stream, rows.where(F.col("arrived_at") < newest), out, out, batch_id, start)
+
+    run_available(feed.dropDuplicates([stream.id_col]), f"{out}/_checkpoint", per_batch)
+    versions = store.committed_versions(spark, f"{out}/decisions")
+    if versions:
+        after = versions[-1][0] + 1
+        if store.committed_attempt(spark, store.version_folder(f"{out}/open/decisions", after)) is None:
+            newest_rows = store.read_latest_version(spark, f"{out}/_newest", after, stream.schema)
+            settle(stream, newest_rows, out, f"{out}/open", after, start)
+    return out
+
+
+def read_settled(spark: SparkSession, out: str, name: str, schema: T.StructType) -> DataFrame:
+    """Rows that an order stream wrote, those of the newest moment included."""
+    final = store.read_versions(spark, f"{out}/{name}", schema)
+    still_open = store.read_latest_version(spark, f"{out}/open/{name}", 1 << 62, schema)
+    return final if still_open is None else final.unionByName(still_open)
+
+
+def _update_audit(decided: DataFrame, start: DataFrame) -> DataFrame:
+    dated = lookups.lookup(
         decided,
-        orders,
+        start,
         on="target_id",
         dim_key="order_id",
         columns={f"{guards.STORED}ordered_at": "ordered_at"},
         broadcast=False,
         salt_by=["change_id"],
     )
-    return new_orders, jobs.order_update_audit(with_date, event_clock())
+    return jobs.order_update_audit(dated, event_clock())
+
+
+ORDER_UPDATES = OrderStream(
+    job="stream_order_updates",
+    feed="order_changes",
+    schema=schemas.ORDER_CHANGES,
+    key="target_id",
+    id_col="change_id",
+    decision=DECISION_SCHEMA,
+    decide=RP.replay_order_changes,
+    apply=RP.apply_last_images,
+    audit=_update_audit,
+)
+ORDER_PATCHES = OrderStream(
+    job="stream_order_patches",
+    feed="order_patches",
+    schema=schemas.ORDER_PATCHES,
+    key="order_id",
+    id_col="seq",
+    decision=PATCH_DECISION_SCHEMA,
+    decide=RP.replay_order_patches,
+    apply=RP.apply_patches,
+)
 
 
 def stream_order_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
     """Guard and apply full-row order updates as they arrive, carrying each
     order's state across micro-batches as a versioned orders snapshot and
     setting late changes aside."""
-    return _stateful_order_stream(
-        spark,
-        data_dir,
-        "stream_order_updates",
-        "order_changes",
-        schemas.ORDER_CHANGES,
-        "target_id",
-        "change_id",
-        RP.replay_order_changes,
-        _update_outputs,
-        ["change_id", "target_id", "reason", "accepted"],
-        DECISION_SCHEMA,
-        out_dir,
-        max_files_per_trigger,
-    )
+    out = run_order_stream(ORDER_UPDATES, spark, data_dir, out_dir, max_files_per_trigger)
+    return read_settled(spark, out, "decisions", DECISION_SCHEMA)
 
 
-def _patch_outputs(decided: DataFrame, orders: DataFrame):
-    return RP.apply_patches(orders, decided), None
+def stream_order_updates_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Log full-row order updates as they arrive, each at its own event time and
+    with the order date from before the stream; late changes and changes to
+    unknown orders are not logged."""
+    out = run_order_stream(ORDER_UPDATES, spark, data_dir, out_dir, max_files_per_trigger)
+    return read_settled(spark, out, "audit", schemas.ORDER_AUDIT)
 
 
 def stream_order_patches(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
     """Guard and apply single-field patches as they arrive, carrying order
     state across micro-batches and setting late patches aside."""
-    return _stateful_order_stream(
-        spark,
-        data_dir,
-        "stream_order_patches",
-        "order_patches",
-        schemas.ORDER_PATCHES,
-        "order_id",
-        "seq",
-        RP.replay_order_patches,
-        _patch_outputs,
-        ["seq", "order_id", "set_col", "reason", "accepted"],
-        PATCH_DECISION_SCHEMA,
-        out_dir,
-        max_files_per_trigger,
-    )
+    out = run_order_stream(ORDER_PATCHES, spark, data_dir, out_dir, max_files_per_trigger)
+    return read_settled(spark, out, "decisions", PATCH_DECISION_SCHEMA)

@@ -3,6 +3,7 @@ takes one change at a time."""
 
 from __future__ import annotations
 
+import os
 from collections import defaultdict
 
 import pytest
@@ -12,6 +13,7 @@ from ordergate import schemas
 from ordergate.operators import asof
 from ordergate.plans import history
 from ordergate.sources import store
+from ordergate.streaming import feeds
 
 
 def rows_of(spark, target: str, schema) -> list[tuple]:
@@ -106,3 +108,44 @@ def test_versions_are_found_across_days_and_not_at_their_own_moment(spark):
     assert {row.row: row.seen and tuple(row.seen) for row in found.collect()} == {
         "before": None, "same": None, "next": ("a", 10), "later day": ("b", 15), "null": (None, 30), "far": ("c", 20), "none": None,
     }
+
+
+def arrival_order(tables: dict) -> list[tuple]:
+    """Updates in order of arrival, at few different moments, each delivered in no order of its own."""
+    moments = [shop.START + shop.dt.timedelta(hours=at) for at in range(9)]
+    rows = [(row[0], row[1], moments[(row[0] * 7 + row[0] // 5) % 9], *row[3:]) for row in tables["order_changes"]]
+    return sorted(rows, key=lambda row: (row[2], row[0] * 37 % 101))
+
+
+def stream_one_at_a_time(tables: dict, feed: list[tuple]) -> tuple[list, list, list]:
+    """Decisions, audit rows and final orders of a feed of which late changes are left out."""
+    changes, current, start = sorted(set(feed)), shop.Shop(tables), shop.Shop(tables).orders
+    decisions = []
+    for row in changes:
+        if any(other[3] == row[3] and other[0] > row[0] and other[2] < row[2] for other in changes):
+            decisions.append((row[0], row[3], "late", False))
+        else:
+            reason = current.update_order(row, shop.seconds(row[1]))
+            decisions.append((row[0], row[3], reason, reason == "ok"))
+    audit = [(*row[:4], start[row[2]]["ordered_at"], *row[5:]) for row in current.audit]
+    return decisions, sorted(audit), current.rows()[0]
+
+
+@pytest.mark.parametrize("cuts", [[], [40], [1, 30, 31]])
+def test_order_updates_do_not_depend_on_where_a_stream_is_cut(spark, out_dir, cuts):
+    tables = shop.made_up_shop(21, changes=160)
+    tables["order_changes"] = feed = arrival_order(tables)
+    folder = shop.write_tables(spark, f"{out_dir}/tables", {**tables, "order_changes": []})
+    landing = os.path.join(folder, "order_changes.parquet")
+    decisions, audit, orders = stream_one_at_a_time(tables, feed)
+    bounds = [0, *cuts, len(feed)]
+    assert any(feed[cut - 1][2] == feed[cut][2] for cut in cuts) or not cuts
+    # The stream stops and starts again after every file.
+    for start, end in zip(bounds, bounds[1:], strict=False):
+        spark.createDataFrame(feed[start:end], schemas.ORDER_CHANGES).coalesce(1).write.mode("append").parquet(landing)
+        found = feeds.stream_order_updates(spark, folder, out_dir=f"{out_dir}/out")
+    assert sorted(map(tuple, found.collect())) == decisions
+    logged = feeds.stream_order_updates_audit(spark, folder, out_dir=f"{out_dir}/out")
+    assert sorted(map(tuple, logged.collect())) == audit
+    last = store.read_latest_version(spark, f"{out_dir}/out/open/orders", 1 << 62, schemas.SHOP_ORDERS)
+    assert sorted(map(tuple, last.collect()), key=repr) == orders
