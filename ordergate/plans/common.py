@@ -39,7 +39,12 @@ def patch_feed(t: ShopTables) -> DataFrame:
     return distinct_changes(t.order_patches, ["seq"])
 
 
-def output_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
+def output_folder(spark: SparkSession, job: str, out_dir: str | None, **arguments) -> str:
     """Where a job writes: ``out_dir`` if given, else a new folder under the
-    session's shared checkpoint folder."""
-    return out_dir.rstrip("/") if out_dir else store.job_folder(spark, job)
+    session's shared checkpoint folder.  A given folder can only be used again
+    by the same job with the same ``arguments``."""
+    if not out_dir:
+        return store.job_folder(spark, job)
+    out = out_dir.rstrip("/")
+    store.claim_folder(spark, out, job, arguments)
+    return out

@@ -55,7 +55,7 @@ def order_version_history(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Every version each stored order went through as accepted full-row updates
     were applied, with the time it held."""
     t = tables(spark, data_dir)
-    out = output_folder(spark, "order_version_history", out_dir)
+    out = output_folder(spark, "order_version_history", out_dir, data_dir=data_dir)
     decisions = jobs.materialize(RP.replay_order_changes(order_change_feed(t), t.shop_orders), f"{out}/decisions")
     versions = order_versions(t.shop_orders, decisions)
     return store.write_table(versions, f"{out}/order_versions", versions.schema)
@@ -163,7 +163,7 @@ def replay_shop_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     did not hold yet.
     """
     t = tables(spark, data_dir)
-    out = output_folder(spark, "replay_shop_changes", out_dir)
+    out = output_folder(spark, "replay_shop_changes", out_dir, data_dir=data_dir)
 
     taken = new_orders_in_turn(t.order_inserts, t.shop_orders)
     store.write_once(taken.refused, f"{out}/refused_orders")

@@ -102,7 +102,7 @@ def ingest_new_orders(spark: SparkSession, data_dir: str, as_of=None, out_dir: s
     """Stamp proposed orders, quarantine bad keys with their cause and append
     the rest to the stored orders; returns the accepted orders."""
     t = tables(spark, data_dir)
-    out = output_folder(spark, "ingest_new_orders", out_dir)
+    out = output_folder(spark, "ingest_new_orders", out_dir, data_dir=data_dir, as_of=as_of)
     accepted, refused, orders = new_order_changes(t, as_of)
     accepted = store.write_table(accepted, f"{out}/shop_orders_appended", schemas.SHOP_ORDERS)
     store.write_once(refused, f"{out}/refused_orders")
@@ -199,7 +199,7 @@ def insert_order_lines(
 ) -> DataFrame:
     """Guard, apply and log a batch of proposed line inserts."""
     t = tables(spark, data_dir)
-    out = output_folder(spark, "insert_order_lines", out_dir)
+    out = output_folder(spark, "insert_order_lines", out_dir, data_dir=data_dir, as_of=as_of, on_reject=on_reject)
     decisions = materialize(line_insert_decisions(t, on_missing), f"{out}/decisions")
     result = line_insert_outputs(t, decisions, as_of, on_reject)
     return _finish(spark, out, result, "order_lines", schemas.ORDER_LINES, t.order_audit)
@@ -255,7 +255,7 @@ def delete_order_lines(
 ) -> DataFrame:
     """Guard, apply and log a batch of proposed line deletes."""
     t = tables(spark, data_dir)
-    out = output_folder(spark, "delete_order_lines", out_dir)
+    out = output_folder(spark, "delete_order_lines", out_dir, data_dir=data_dir, as_of=as_of, nulls=nulls, on_reject=on_reject)
     decisions = materialize(line_delete_decisions(t, as_of, nulls, on_missing), f"{out}/decisions")
     result = line_delete_outputs(t, decisions, as_of, on_reject)
     return _finish(spark, out, result, "order_lines", schemas.ORDER_LINES, t.order_audit)
@@ -270,7 +270,7 @@ def delete_order_lines_log_only(spark: SparkSession, data_dir: str, out_dir: str
     """Line delete job as the triggers literally behave: refusals are logged
     but the lines are removed anyway.  Returns the lines snapshot."""
     t = tables(spark, data_dir)
-    out = output_folder(spark, "delete_order_lines_log_only", out_dir)
+    out = output_folder(spark, "delete_order_lines_log_only", out_dir, data_dir=data_dir)
     decisions = materialize(line_delete_decisions(t), f"{out}/decisions")
     result = line_delete_outputs(t, decisions, on_reject="log_only")
     _finish(spark, out, result, "order_lines", schemas.ORDER_LINES, t.order_audit)
@@ -337,7 +337,7 @@ def update_orders(
 ) -> DataFrame:
     """Guard, apply and log a batch of full-row order updates."""
     t = tables(spark, data_dir)
-    out = output_folder(spark, "update_orders", out_dir)
+    out = output_folder(spark, "update_orders", out_dir, data_dir=data_dir, as_of=as_of, nulls=nulls, on_reject=on_reject)
     decisions = materialize(order_update_decisions(t, nulls, on_missing), f"{out}/decisions")
     result = order_update_outputs(t, decisions, as_of, on_reject)
     return _finish(spark, out, result, "shop_orders", schemas.SHOP_ORDERS, t.order_audit)
@@ -353,7 +353,7 @@ def update_orders_log_only(spark: SparkSession, data_dir: str, out_dir: str | No
     """Order update job as the triggers literally behave: every update of a
     stored order is applied, refusals only logged.  Returns the orders."""
     t = tables(spark, data_dir)
-    out = output_folder(spark, "update_orders_log_only", out_dir)
+    out = output_folder(spark, "update_orders_log_only", out_dir, data_dir=data_dir)
     decisions = materialize(order_update_decisions(t), f"{out}/decisions")
     result = order_update_outputs(t, decisions, on_reject="log_only")
     _finish(spark, out, result, "shop_orders", schemas.SHOP_ORDERS, t.order_audit)
@@ -368,12 +368,37 @@ def orders_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- all change kinds in one batch -----------------------------------------
 
 
-def apply_change_batch(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+@dataclass
+class ChangeBatch:
+    """What a finished batch of all change kinds left in its folder."""
+
+    orders: DataFrame
+    lines: DataFrame
+    audit: DataFrame
+    appended_audit: DataFrame
+    new_orders: DataFrame
+    decisions: dict[str, DataFrame]
+
+
+def read_change_batch(spark: SparkSession, out: str) -> ChangeBatch:
+    steps = {"line_insert": "2-line-inserts", "line_delete": "3-line-deletes", "order_update": "4-order-updates"}
+    return ChangeBatch(
+        orders=store.read_committed(spark, f"{out}/4-order-updates/shop_orders", schemas.SHOP_ORDERS),
+        lines=store.read_committed(spark, f"{out}/3-line-deletes/order_lines", schemas.ORDER_LINES),
+        audit=store.read_committed(spark, f"{out}/audit_batch", schemas.ORDER_AUDIT),
+        appended_audit=store.read_committed(spark, f"{out}/order_audit_appended", schemas.ORDER_AUDIT),
+        new_orders=store.read_committed(spark, f"{out}/1-new-orders/shop_orders_appended", schemas.SHOP_ORDERS),
+        decisions={kind: spark.read.parquet(store.committed_attempt(spark, f"{out}/{step}/decisions")) for kind, step in steps.items()},
+    )
+
+
+def run_change_batch(t: ShopTables, out: str, as_of=None) -> ChangeBatch:
     """Run one batch of every change kind in order (new orders, line inserts,
     line deletes, order updates), each step seeing the tables the previous
-    step wrote; returns the joint audit rows."""
-    t = tables(spark, data_dir)
-    out = output_folder(spark, "apply_change_batch", out_dir)
+    step wrote.  The trail's new rows are written last: where they are found,
+    the batch is finished and only read."""
+    if store.committed_attempt(t.spark, f"{out}/order_audit_appended") is not None:
+        return read_change_batch(t.spark, out)
 
     # Appends write only the appended rows; the next step reads the stored
     # table and the appended folder together.
@@ -400,14 +425,22 @@ def apply_change_batch(spark: SparkSession, data_dir: str, as_of=None, out_dir:
         inserted.audit.unionByName(deleted.audit).unionByName(updated.audit), f"{out}/audit_batch", schemas.ORDER_AUDIT
     )
     store.write_once(store.append_new_keys(batch, t.order_audit, AUDIT_KEY), f"{out}/order_audit_appended")
-    return batch
+    return read_change_batch(t.spark, out)
+
+
+def apply_change_batch(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Run one batch of every change kind in order (new orders, line inserts,
+    line deletes, order updates), each step seeing the tables the previous
+    step wrote; returns the joint audit rows."""
+    out = output_folder(spark, "apply_change_batch", out_dir, data_dir=data_dir, as_of=as_of)
+    return run_change_batch(tables(spark, data_dir), out, as_of).audit
 
 
 def audit_after_append(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """The audit trail after appending a line insert batch's rows whose key
     is not yet in it; appending the same batch again changes nothing."""
     t = tables(spark, data_dir)
-    out = output_folder(spark, "audit_after_append", out_dir)
+    out = output_folder(spark, "audit_after_append", out_dir, data_dir=data_dir, as_of=as_of)
     batch = line_insert_changes(t, as_of).audit
     new_rows = store.write_table(
         store.append_new_keys(batch, t.order_audit, AUDIT_KEY), f"{out}/order_audit_appended", schemas.ORDER_AUDIT

@@ -59,7 +59,7 @@ def rebase_dataset_dates(spark: SparkSession, data_dir: str, as_of=None, out_dir
     is written.
     """
     t = tables(spark, data_dir)
-    out = output_folder(spark, "rebase_dataset_dates", out_dir)
+    out = output_folder(spark, "rebase_dataset_dates", out_dir, data_dir=data_dir, as_of=as_of)
     shift = RB.compute_shift(t.shop_orders, clock_value(as_of))
     orders = store.write_table(RB.rebase_order_dates(t.shop_orders, shift), f"{out}/shop_orders", schemas.SHOP_ORDERS)
     products = store.write_table(RB.rebase_sale_windows(t.products, shift), f"{out}/products", schemas.PRODUCTS)

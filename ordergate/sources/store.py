@@ -12,12 +12,15 @@ table state as its own folder and never overwrites a folder it reads.
 * :func:`write_version` and :func:`read_latest_version` keep numbered
   versions of a table (one per micro-batch), each written once; a batch
   reads the newest version below its own number, never its own output.
+* :func:`claim_folder` binds a job's folder to the job and its arguments, so a
+  finished run is never taken for another one.
 * :func:`job_folder` picks the folder a job writes under: below the shared
   checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 import uuid
@@ -59,6 +62,19 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/ordergate-runs/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def claim_folder(spark: SparkSession, out: str, job: str, arguments: dict) -> None:
+    """Bind an output folder to one job and its arguments.
+
+    A folder that holds another job's results, or those of the same job with
+    other arguments, is refused: its finished tables would pass for this run's.
+    """
+    about = json.dumps({"job": job, **{name: str(value) for name, value in arguments.items()}}, sort_keys=True)
+    row = spark.createDataFrame([(about,)], "about string")
+    held = write_table(row, f"{out}/_job", row.schema).first().about
+    if held != about:
+        raise ValueError(f"{out} holds the results of another run, {held}; this one is {about}")
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     fs, hpath, _ = _jvm_fs(spark, path)
     if not fs.exists(hpath):

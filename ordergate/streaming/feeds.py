@@ -125,7 +125,7 @@ def landed(batch: DataFrame, root: str, batch_id: int) -> DataFrame:
 
 def stream_new_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
     """Stamp proposed new orders as they arrive, each at its own event time."""
-    out = output_folder(spark, "stream_new_orders", out_dir)
+    out = output_folder(spark, "stream_new_orders", out_dir, data_dir=data_dir)
     feed = read_stream(spark, table_path(data_dir, "order_inserts"), schemas.ORDER_INSERTS, max_files_per_trigger)
     stamped = jobs.stamp(feed, event_clock()).select(*schemas.ORDER_COLUMNS, "event_at", "arrived_at")
     run_available(stamped, f"{out}/_checkpoint", f"{out}/orders")
@@ -141,7 +141,7 @@ def _line_guard_stream(
     max_files_per_trigger,
 ) -> DataFrame:
     """Guard and log line changes of one kind as they arrive."""
-    out = output_folder(spark, job, out_dir)
+    out = output_folder(spark, job, out_dir, data_dir=data_dir)
     t = tables(spark, data_dir)
     products, orders = t.products, t.shop_orders
     feed = read_stream(spark, table_path(data_dir, "line_changes"), schemas.LINE_CHANGES, max_files_per_trigger)
@@ -187,7 +187,7 @@ def stream_audit_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Append audit rows from a stream so that each event lands exactly once:
     retried copies are dropped by key, and the file sink commits each
     micro-batch exactly once through its checkpoint."""
-    out = output_folder(spark, "stream_audit_sink", out_dir)
+    out = output_folder(spark, "stream_audit_sink", out_dir, data_dir=data_dir)
     feed = read_stream(spark, table_path(data_dir, "order_audit"), schemas.ORDER_AUDIT, max_files_per_trigger)
     distinct = feed.dropDuplicates(AUDIT_KEY)
     run_available(distinct, f"{out}/_checkpoint", f"{out}/order_audit")
@@ -197,7 +197,7 @@ def stream_audit_sink(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_decision_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger=None) -> DataFrame:
     """Line change decisions per op, event hour and reason, kept up to date
     as changes arrive (late arrivals count in their event hour)."""
-    out = output_folder(spark, "stream_decision_counts", out_dir)
+    out = output_folder(spark, "stream_decision_counts", out_dir, data_dir=data_dir)
     t = tables(spark, data_dir)
     products, orders = t.products, t.shop_orders
     feed = read_stream(spark, table_path(data_dir, "line_changes"), schemas.LINE_CHANGES, max_files_per_trigger)
@@ -301,7 +301,7 @@ def run_order_stream(stream: OrderStream, spark: SparkSession, data_dir: str, ou
     more input comes later, they are taken up again.  So the result is the same
     wherever a feed, delivered in order of arrival, is cut.
     """
-    out = output_folder(spark, stream.job, out_dir)
+    out = output_folder(spark, stream.job, out_dir, data_dir=data_dir)
     start = tables(spark, data_dir).shop_orders
     feed = read_stream(spark, table_path(data_dir, stream.feed), stream.schema, max_files_per_trigger)
 
