@@ -144,6 +144,19 @@ def check_primary_key(df: DataFrame, keys: list[str], existing: DataFrame | None
     return result.select(*keys, "problem", "rows")
 
 
+def split_new_keys(proposed: DataFrame, key: str, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows whose key is new to ``table``, refused rows with their ``causes``).
+
+    A key that is NULL, repeated among the proposed rows or already stored is
+    refused; all rows that share it are."""
+    violations = check_primary_key(proposed.select(key), [key], table)
+    bad_keys = violations.where(F.col(key).isNotNull()).select(key).dropDuplicates()
+    taken = proposed.where(F.col(key).isNotNull()).join(bad_keys, on=key, how="left_anti").select(*proposed.columns)
+    causes = violations.groupBy(key).agg(F.array_sort(F.collect_set("problem")).alias("causes"))
+    refused = proposed.join(causes, on=proposed[key].eqNullSafe(causes[key]), how="inner").drop(causes[key])
+    return taken, refused
+
+
 def repeated_ids(df: DataFrame, key: str, name: str = "rows") -> DataFrame:
     """Id values held by two or more rows, with their row count."""
     return key_counts(df.where(F.col(key).isNotNull()), key, name).where(F.col(name) >= 2)

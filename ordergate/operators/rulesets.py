@@ -40,12 +40,18 @@ class RuleSet:
     table keyed by ``keys``.
 
     * ``rewrite``: assignments applied to each proposed row before checks.
+    * ``new_keys``: for inserts, set aside rows whose key is NULL, repeated in
+      the batch or already stored.
+    * ``stored_rows``: for deletes, fire only for rows that the table holds, and
+      judge and log the stored row in place of what the change says about it.
     * ``lookups``: parent rows to attach.
     * ``rules``: refusal rules; the first TRUE one names the reason.
     * ``quarantine``: reasons whose changes are neither applied nor logged.
     * ``events``: reason -> list of audit event types logged for it.
-    * ``audit``: columns for the audit row (``order_id``, ``product_id``,
-      ``ordered_at``), defaulting to the change's own.
+    * ``audit``: columns for the audit row (``change_id``, ``order_id``,
+      ``product_id``, ``ordered_at``), defaulting to the change's own.
+    * ``messages``: audit event type -> message text; ``{o}`` and ``{p}`` stand
+      for the order and product id.
     * ``on_reject``: ``block`` or ``log_only``.
     * ``old_key``: for updates, the change column naming the stored row.
     """
@@ -53,6 +59,8 @@ class RuleSet:
     op: str
     keys: list[str]
     rewrite: dict[str, Column] = field(default_factory=dict)
+    new_keys: bool = False
+    stored_rows: bool = False
     lookups: list[Lookup] = field(default_factory=list)
     rules: list[R.Rule] = field(default_factory=list)
     quarantine: tuple[str, ...] = R.MISSING_REASONS
@@ -65,41 +73,59 @@ class RuleSet:
 
 @dataclass
 class RuleSetResult:
+    """What one rule set decided for a batch; ``refused`` are rows set aside for
+    their key, with the causes."""
+
     table: DataFrame
     decisions: DataFrame
     audit: DataFrame
-
-
-def apply_rule_set(table: DataFrame, changes: DataFrame, rs: RuleSet, logged_at: Column) -> RuleSetResult:
-    """Rewrite, look up, decide, apply and log one batch of changes."""
-    if rs.op not in ("insert", "update", "delete"):
-        raise ValueError(f"op must be insert, update or delete, got {rs.op!r}")
-    proposed = changes.withColumns(rs.rewrite) if rs.rewrite else changes
+    refused: DataFrame | None = None
+
+
+def decide(table: DataFrame, changes: DataFrame, rs: RuleSet) -> tuple[DataFrame, DataFrame | None]:
+    """(a decision for each change that the rule set fires for, refused rows)."""
+    proposed, refused = C.set_columns(changes, rs.rewrite) if rs.rewrite else changes, None
+    if rs.new_keys:
+        proposed, refused = C.split_new_keys(proposed, rs.keys[0], table)
+    if rs.stored_rows:
+        key, values = rs.keys[0], [column for column in table.columns if column not in rs.keys]
+        own = proposed.drop(*values)
+        stored = lookups.lookup(own, table, on=key, dim_key=key, columns={c: c for c in values}, found="stored", broadcast=False)
+        proposed = stored.where("stored").drop("stored")
     for lk in rs.lookups:
         proposed = lookups.lookup(
             proposed, lk.dim, on=lk.on, dim_key=lk.dim_key, columns=lk.columns, found=lk.found, broadcast=lk.broadcast
         )
-    decisions = R.classify(proposed, rs.rules)
-    missing = F.col("reason").isin(*rs.quarantine) if rs.quarantine else F.lit(False)
-    logged = decisions.where(~missing)
-    applied = decisions.where(F.col("accepted")) if rs.on_reject == "block" else logged
+    return R.classify(proposed, rs.rules), refused
+
+
+def _logged(decisions: DataFrame, rs: RuleSet) -> DataFrame:
+    return decisions.where(~F.col("reason").isin(*rs.quarantine)) if rs.quarantine else decisions
 
+
+def apply_decisions(table: DataFrame, decisions: DataFrame, rs: RuleSet) -> DataFrame:
+    """The table after the changes that a rule set let through."""
+    applied = decisions.where(F.col("accepted")) if rs.on_reject == "block" else _logged(decisions, rs)
     if rs.op == "insert":
-        new_table = C.apply_inserts(table, applied)
-    elif rs.op == "delete":
-        new_table = C.apply_deletes(table, applied, rs.keys)
-    else:
-        last = C.last_per_key(applied.select("change_id", rs.old_key, *table.columns), rs.old_key, "change_id")
-        new_table = C.apply_updates(table, last, rs.keys[0], rs.old_key)
-
-    pairs = [
-        F.when(F.col("reason") == reason, F.array(*[F.lit(e) for e in etypes]))
-        for reason, etypes in rs.events.items()
-    ]
-    if pairs:
-        events = F.coalesce(*pairs, F.array().cast("array<string>"))
-        exploded = logged.withColumn("__event", F.explode(events))
-        audit = A.to_audit(exploded, F.col("__event"), logged_at, messages=rs.messages, **rs.audit)
-    else:
-        audit = A.empty_audit(changes.sparkSession)
-    return RuleSetResult(new_table, decisions, audit)
+        return C.apply_inserts(table, applied)
+    if rs.op == "delete":
+        return C.apply_deletes(table, applied, rs.keys)
+    last = C.last_per_key(applied.select("change_id", rs.old_key, *table.columns), rs.old_key, "change_id")
+    return C.apply_updates(table, last, rs.keys[0], rs.old_key)
+
+
+def audit_decisions(decisions: DataFrame, rs: RuleSet, logged_at: Column) -> DataFrame:
+    """One audit row for each event that a rule set logs."""
+    if not rs.events:
+        return A.empty_audit(decisions.sparkSession)
+    events = [F.when(F.col("reason") == reason, F.array(*map(F.lit, types))) for reason, types in rs.events.items()]
+    exploded = _logged(decisions, rs).withColumn("__event", F.explode(F.coalesce(*events, F.array().cast("array<string>"))))
+    return A.to_audit(exploded, F.col("__event"), logged_at, messages=rs.messages, **rs.audit)
+
+
+def apply_rule_set(table: DataFrame, changes: DataFrame, rs: RuleSet, logged_at: Column) -> RuleSetResult:
+    """Rewrite, look up, decide, apply and log one batch of changes."""
+    if rs.op not in ("insert", "update", "delete"):
+        raise ValueError(f"op must be insert, update or delete, got {rs.op!r}")
+    decisions, refused = decide(table, changes, rs)
+    return RuleSetResult(apply_decisions(table, decisions, rs), decisions, audit_decisions(decisions, rs, logged_at), refused)

@@ -58,19 +58,16 @@ class JobResult:
 # --- new orders ----------------------------------------------------------
 
 
+def stamped_columns(as_of: Column) -> dict[str, Column]:
+    """What a proposed order is stamped with: the clock (a column, so a stream can
+    use each order's own event time) becomes the order date; ship date, receipt
+    date and confirmation code are cleared whatever the client sent."""
+    return {"ordered_at": as_of, "shipped_at": F.lit(None), "received_at": F.lit(None), "confirmation_code": F.lit(None)}
+
+
 def stamp(new_orders: DataFrame, as_of: Column) -> DataFrame:
-    """Stamp proposed orders: the clock (a column, so a stream can use each
-    order's own event time) becomes the order date; ship date, receipt date
-    and confirmation code are cleared whatever the client sent.  Every other
-    column passes through with its type."""
-    return new_orders.withColumns(
-        {
-            "ordered_at": as_of.cast("timestamp_ntz"),
-            "shipped_at": F.lit(None).cast("timestamp_ntz"),
-            "received_at": F.lit(None).cast("timestamp_ntz"),
-            "confirmation_code": F.lit(None).cast("string"),
-        }
-    )
+    """Stamp proposed orders; every other column passes through with its type."""
+    return C.set_columns(new_orders, stamped_columns(as_of))
 
 
 def stamp_new_orders(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -87,14 +84,8 @@ def new_order_changes(t: ShopTables, as_of) -> tuple[DataFrame, DataFrame, DataF
     the batch or already stored is refused.
     """
     proposed = stamp(t.order_inserts.dropDuplicates(), clock(clock_value(as_of)))
-    violations = C.check_primary_key(proposed.select("order_id"), ["order_id"], t.shop_orders)
-    bad_keys = violations.where(F.col("order_id").isNotNull()).select("order_id").dropDuplicates()
-    keyed = proposed.where(F.col("order_id").isNotNull())
-    accepted = keyed.join(bad_keys, on="order_id", how="left_anti").select(*schemas.ORDER_COLUMNS)
-    causes = violations.groupBy("order_id").agg(F.array_sort(F.collect_set("problem")).alias("causes"))
-    refused = proposed.join(causes, on=proposed["order_id"].eqNullSafe(causes["order_id"]), how="inner").drop(
-        causes["order_id"]
-    )
+    accepted, refused = C.split_new_keys(proposed, "order_id", t.shop_orders)
+    accepted = accepted.select(*schemas.ORDER_COLUMNS)
     return accepted, refused, C.apply_inserts(t.shop_orders, accepted)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordergate.plans import decisions, jobs, rebase, replays, reports, rules
+from ordergate.plans import batches, decisions, history, jobs, rebase, replays, reports, rules
 from ordergate.streaming import feeds
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -49,7 +49,13 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "orders_after_patch_replay": replays.orders_after_patch_replay,
     "replay_order_changes": replays.replay_order_changes,
     "late_order_patches": replays.late_order_patches,
+    "replay_shop_changes": history.replay_shop_changes,
+    "order_version_history": history.order_version_history,
+    "monthly_change_batches": batches.monthly_change_batches,
+    "retry_quarantined_changes": batches.retry_quarantined_changes,
+    "net_batch_changes": batches.net_batch_changes,
     "custom_rule_set": rules.custom_rule_set,
+    "custom_rule_set_audit": rules.custom_rule_set_audit,
     "expired_product_lines": decisions.expired_product_lines,
     "removable_lines": decisions.removable_lines,
     "audit_outcome_summary": reports.audit_outcome_summary,
@@ -60,6 +66,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "stream_line_inserts": feeds.stream_line_inserts,
     "stream_line_deletes": feeds.stream_line_deletes,
     "stream_order_updates": feeds.stream_order_updates,
+    "stream_order_updates_audit": feeds.stream_order_updates_audit,
     "stream_order_patches": feeds.stream_order_patches,
     "stream_audit_sink": feeds.stream_audit_sink,
     "stream_decision_counts": feeds.stream_decision_counts,

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 import oracle
 from ordergate.operators import rebase as RB
+from ordergate.operators import rules as R
+from ordergate.operators.rulesets import RuleSet
 from ordergate.plans import jobs, rebase, reference_sql, rules
 from ordergate.plans.common import tables
 from ordergate.sources import store
@@ -29,6 +31,38 @@ def test_rule_sets_reproduce_the_insert_and_update_jobs(spark, small_dir):
     assert problem is None, problem
 
 
+def test_rule_sets_and_message_texts_come_from_the_caller(spark, small_dir, out_dir):
+    def large_lines_only(t, now):
+        """Refuse to delete stored lines of fewer than five items, and double what is inserted."""
+        lines = t.line_changes.dropDuplicates(["change_id"])
+        keep = RuleSet(
+            op="delete", keys=["line_id"], stored_rows=True, rules=[R.Rule("small", F.col("quantity") < 5)],
+            events={"ok": ["gone"], "small": ["kept"]}, audit={"ordered_at": now}, messages={"gone": "{p} left {o}", "kept": "{p} stays"},
+        )
+        double = RuleSet(op="insert", keys=["line_id"], rewrite={"quantity": F.col("quantity") * 2})
+        return {
+            "deletes": rules.Attached("order_lines", lines.where("op = 'delete'"), keep),
+            "inserts": rules.Attached("order_lines", lines.where("op = 'insert'"), double),
+        }
+
+    audit = rules.custom_rule_set_audit(spark, small_dir, out_dir=out_dir, rule_sets=large_lines_only).collect()
+    t = tables(spark, small_dir)
+    stored = {row.line_id: row for row in t.order_lines.collect()}
+    changes = t.line_changes.dropDuplicates(["change_id"]).collect()
+    deletes = [row for row in changes if row.op == "delete" and row.line_id in stored]
+    small = {row.line_id for row in deletes if (stored[row.line_id].quantity or 9) < 5}
+    texts = {row.change_id: (row.event_type, row.description) for row in audit}
+    assert texts == {
+        row.change_id: ("kept", f"{line.product_id} stays") if row.line_id in small else ("gone", f"{line.product_id} left {line.order_id}")
+        for row in deletes
+        for line in [stored[row.line_id]]
+    }
+    after = store.read_committed(spark, f"{out_dir}/order_lines", t.order_lines.schema).collect()
+    inserted = sorted((row.line_id, row.quantity and 2 * row.quantity) for row in changes if row.op == "insert")
+    kept = [(line.line_id, line.quantity) for line in stored.values() if line.line_id in small or line.line_id not in {row.line_id for row in deletes}]
+    assert sorted(((row.line_id, row.quantity) for row in after), key=repr) == sorted([*inserted, *kept], key=repr)
+
+
 def test_ingest_accounts_for_every_distinct_row(spark, small_dir, out_dir):
     accepted = jobs.ingest_new_orders(spark, small_dir, out_dir=out_dir)
     refused = spark.read.parquet(store.committed_attempt(spark, f"{out_dir}/refused_orders"))
