@@ -109,8 +109,8 @@ class Vocabulary:
             new = (np.cumsum(going) - 1)[where]
             symbols, owner, rank = symbols[going], owner[going], rank[going]
             # Only pairs with a new symbol have another rank than before.
-            left = np.unique(np.concatenate([new, new[new > 0] - 1]))
-            left = left[left + 1 < len(owner)]
+            left = np.sort(np.concatenate([new, new[new > 0] - 1]), kind="stable")
+            left = left[(np.diff(left, prepend=-1) > 0) & (left + 1 < len(owner))]
             same = owner[left] == owner[left + 1]
             rank[left[~same]] = none
             left = left[same]
@@ -146,21 +146,26 @@ class Encoder:
             start = cut.start()
         yield text[start:]
 
-    def _keys(self, text: str) -> list[str]:
-        """Keys of the pieces between the spaces, or of all words where a space may not start a word."""
+    def _find(self, text: str) -> tuple[list[str], list[bytes | None]]:
+        """Keys of the pieces between the spaces, or of all words where a space may not start a word, and the ids known for them."""
         keys = text.split(" ")
         keys[0] += " "
-        for key in keys:
-            if key not in self.known and key != " " and (not key or key[0].isspace() or key.rstrip(" ")[-1:].isspace()):
-                break
-        else:
-            return keys
-        words = self.words.findall(text)
-        return [word[1:] if word[0] == " " and not word[1:].isspace() and len(word) > 1 else f"{word} " for word in words]
+        ids = list(map(self.known.get, keys))
+        for key in {key for key, found in zip(keys, ids, strict=True) if found is None} if None in ids else ():
+            if key != " " and (not key or key[0].isspace() or key.rstrip(" ")[-1:].isspace()):
+                words = self.words.findall(text)
+                keys = [word[1:] if word[0] == " " and not word[1:].isspace() and len(word) > 1 else f"{word} " for word in words]
+                return keys, list(map(self.known.get, keys))
+        return keys, ids
+
+    def _split(self, key: str) -> list[str]:
+        if key.isascii() and key.isalpha():
+            return [f" {key}"]
+        return self.words.findall(key[:-1] if key[-1] == " " else f" {key}")
 
     def _learn(self, keys: list[str]) -> None:
         """Encode all pieces together."""
-        split = [self.words.findall(key[:-1] if key[-1] == " " else f" {key}") for key in keys]
+        split = [self._split(key) for key in keys]
         ids = {word: self.known.get(word[1:]) if word[0] == " " != word[-1] else None for piece in split for word in piece}
         if words := [word for word, known in ids.items() if known is None]:
             ids.update(zip(words, self.vocabulary.encode_words([word.encode() for word in words]), strict=True))
@@ -169,8 +174,7 @@ class Encoder:
     def _look_up(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > self.max_known // 2:
             self.before, self.known = self.known, {}
-        keyed = [self._keys(text) for text in texts]
-        ids = [list(map(self.known.get, keys)) for keys in keyed]
+        keyed, ids = zip(*map(self._find, texts), strict=True) if texts else ((), ())
         if new := {key for keys, found in zip(keyed, ids, strict=True) if None in found for key, x in zip(keys, found, strict=True) if x is None}:
             again = {key: self.before[key] for key in new if key in self.before}
             self.known.update(again)
