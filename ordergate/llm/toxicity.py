@@ -168,7 +168,7 @@ def fit(
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
-    max_examples: int = 20_000,
+    max_examples: int = 5_000,
 ) -> Model:
     """Learn from the labelled texts, or from ``max_examples`` of them chosen by a hash of their ids.
 
