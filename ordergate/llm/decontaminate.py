@@ -12,6 +12,10 @@ pass the blocks one after the other, so any benchmark can be used and no text
 is shuffled.  Words are runs of letters, digits and non-ASCII characters,
 A-Z lower-cased.
 
+Where words repeat, a text lines up with an item in very many ways.  Only the
+first window of each aligned run counts as a hit, and a line that cannot hold
+more equal words than the best one known is skipped.
+
 A null or empty text has no leaks, and an item with too few words leaks
 nowhere.  Repeated texts are each searched; repeated items are each reported.
 """
@@ -34,10 +38,13 @@ from ordergate.llm.common import read, rows_and_bytes, slices, word_bytes_table
 MASKS = ("11111", "1101011", "110010011", "1010010101")
 BLOCK_BYTES = 16 << 20
 SLICE_BYTES = 2 << 20
+#: Words compared at a time.
+COMPARED_WORDS = 1 << 20
 
 _WORDS = word_bytes_table()
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_HALF = np.uint64(32)
 _LEAKS = "array<struct<item_id:bigint,first_word:bigint,n_words:bigint,n_equal:bigint>>"
 _LEAK = pa.list_(pa.struct([(name, pa.int64()) for name in ("item_id", "first_word", "n_words", "n_equal")]))
 
@@ -75,6 +82,12 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return _mix(total)
 
 
+def after(hashes: np.ndarray, first: int) -> np.ndarray:
+    """Half of each window's hash, followed by half of the hash before it; ``first`` follows none."""
+    before = np.concatenate([[np.uint64(first)], hashes[:-1] >> _HALF | np.uint64(1)])[: len(hashes)]
+    return hashes >> _HALF << _HALF | before
+
+
 def longest_stretch(equal: np.ndarray, similarity: Fraction) -> tuple[int, int]:
     """Begin and end of the stretch with most equal words among those similar enough, of several the shortest."""
     count = np.concatenate([[0], np.cumsum(equal)])
@@ -99,55 +112,97 @@ class Benchmark:
         for mask in MASKS:
             hashes = seeds(self.words, mask)
             at = np.arange(len(hashes))
-            at = at[np.searchsorted(self.bounds, at, "right") == np.searchsorted(self.bounds, at + len(mask) - 1, "right")]
-            at = at[np.argsort(hashes[at], kind="stable")]
+            item = np.searchsorted(self.bounds, at, "right")
+            inside = item == np.searchsorted(self.bounds, at + len(mask) - 1, "right")
+            keys = after(hashes, 0)
+            # The first window of an item follows none, whatever stands before it.
+            keys[np.diff(item, prepend=-1) != 0] &= ~np.uint64(0xFFFFFFFF)
+            at, keys = at[inside], keys[inside]
+            order = np.argsort(keys, kind="stable")
+            at, keys = at[order], keys[order]
             # Most windows of a text are ruled out by the first bits of their hash.
             bits = min(24, 6 + max(1, len(at)).bit_length())
             known = np.zeros(1 << bits, bool)
-            known[hashes[at] >> np.uint64(64 - bits)] = True
-            self.tables.append((mask, hashes[at], at, np.uint64(64 - bits), known))
-
-    def lines(self, words: np.ndarray) -> np.ndarray:
-        """Where benchmark words line up with text words: pairs of item and shift, each once."""
-        pairs = []
-        for mask, hashes, at, shift, known in self.tables:
-            own = seeds(words, mask)
+            known[keys >> np.uint64(64 - bits)] = True
+            self.tables.append((mask, keys, at, np.uint64(64 - bits), known))
+
+    def lines(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where benchmark words line up with text words: item and shift of each line, once."""
+        span = len(self.words) + len(words) + 1
+        lines = []
+        for mask, keys, at, shift, known in self.tables:
+            own = after(seeds(words, mask), 2)
             where = np.flatnonzero(known[own >> shift])
-            low, high = (np.searchsorted(hashes, own[where], side) for side in ("left", "right"))
-            counts = high - low
-            of = np.repeat(np.arange(len(where)), counts)
-            found = at[np.arange(len(of)) + (low - np.cumsum(counts) + counts)[of]]
-            item = np.searchsorted(self.bounds, found, "right") - 1
-            pairs.append(np.stack([item, where[of] - found], axis=1))
-        return np.unique(np.concatenate(pairs), axis=0)
+            own = own[where]
+            # Windows of the same hash, without those whose windows before them are alike too.
+            low = np.searchsorted(keys, own >> _HALF << _HALF)
+            high = np.searchsorted(keys, own | np.uint64(0xFFFFFFFF), "right")
+            alike, unlike = (np.searchsorted(keys, own, side) for side in ("left", "right"))
+            for begin, end in ((low, alike), (unlike, high)):
+                counts = end - begin
+                of = np.repeat(np.arange(len(where)), counts)
+                found = at[np.arange(len(of)) + (begin - np.cumsum(counts) + counts)[of]]
+                item = np.searchsorted(self.bounds, found, "right") - 1
+                lines.append(np.unique(item * span + where[of] - found + len(self.words)))
+        item, place = np.divmod(np.unique(np.concatenate(lines)), span)
+        return item, place - len(self.words)
+
+    def stretches(self, words: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+        """Text, item, shift, begin and size of all aligned words, the longest stretches first."""
+        item, shift = self.lines(words)
+        low, high = self.bounds[item] + shift, self.bounds[item + 1] + shift
+        # An item may line up with words of more than one text.
+        first = np.searchsorted(bounds, np.maximum(low, 0), "right") - 1
+        counts = np.maximum(np.searchsorted(bounds, np.minimum(high, len(words))) - first, 0)
+        of = np.repeat(np.arange(len(item)), counts)
+        text = np.arange(len(of)) + (first - np.cumsum(counts) + counts)[of]
+        begin = np.maximum(low[of], bounds[text])
+        size = np.minimum(high[of], bounds[text + 1]) - begin
+        order = np.argsort(-size, kind="stable")
+        order = order[size[order] >= self.min_words]
+        return [column[order] for column in (text, item[of], shift[of], begin, size)]
 
     def leaks(self, texts: list[bytes]) -> list[list[dict]]:
         words, bounds = hash_words(texts)
-        best: list[dict[int, dict]] = [{} for _ in texts]
-        for item, shift in self.lines(words).tolist():
-            low, high = self.bounds[item], self.bounds[item + 1]
-            # An item may line up with words of more than one text.
-            first = np.searchsorted(bounds, max(0, low + shift), "right") - 1
-            last = np.searchsorted(bounds, min(len(words), high + shift), "left")
-            for text in range(int(first), int(last)):
-                start, end = max(low + shift, bounds[text]), min(high + shift, bounds[text + 1])
-                if end - start < self.min_words:
-                    continue
-                equal = words[start:end] == self.words[start - shift : end - shift]
-                if np.count_nonzero(equal) < self.min_words:
+        text, item, shift, begin, size = self.stretches(words, bounds)
+        pairs, pair = np.unique(text * len(self.ids) + item, return_inverse=True)
+        # By pair of text and item: most equal words, and the smallest shift that has them.
+        most = np.full(len(pairs), self.min_words)
+        least = np.full(len(pairs), len(words) + 1)
+        best: dict[int, dict] = {}
+        for part in np.split(np.arange(len(size)), np.flatnonzero(np.diff(np.cumsum(size) // COMPARED_WORDS)) + 1):
+            of = pair[part]
+            part = part[(size[part] > most[of]) | ((size[part] == most[of]) & (shift[part] < least[of]))]
+            if not len(part):
+                continue
+            starts = np.cumsum(size[part]) - size[part]
+            at = np.arange(size[part].sum()) + np.repeat(begin[part] - starts, size[part])
+            equal = words[at] == self.words[at - np.repeat(shift[part], size[part])]
+            total = np.add.reduceat(equal, starts, dtype=np.int64)
+            known: dict[bytes, tuple[int, int, int]] = {}
+            order = np.lexsort((shift[part], -total))
+            own = part[order]
+            columns = (own, pair[own], shift[own], total[order], starts[order])
+            for line, of, moved, count, start in zip(*(column.tolist() for column in columns), strict=True):
+                if count < most[of] or (count == most[of] and moved >= least[of]):
                     continue
-                begin, stop = longest_stretch(equal, self.min_similarity)
-                n_equal = int(np.count_nonzero(equal[begin:stop]))
-                if n_equal >= self.min_words:
-                    known = best[text].get(item)
-                    if known is None or n_equal > known["n_equal"]:
-                        best[text][item] = {
-                            "item_id": self.ids[item],
-                            "first_word": int(start - bounds[text]) + begin,
-                            "n_words": stop - begin,
-                            "n_equal": n_equal,
-                        }
-        return [[leaks[item] for item in sorted(leaks)] for leaks in best]
+                marks = equal[start : start + size[line]]
+                if (packed := marks.tobytes()) not in known:
+                    first, stop = longest_stretch(marks, self.min_similarity)
+                    known[packed] = first, stop, int(np.count_nonzero(marks[first:stop]))
+                first, stop, n_equal = known[packed]
+                if n_equal > most[of] or (n_equal == most[of] and moved < least[of]):
+                    most[of], least[of] = n_equal, moved
+                    best[of] = {
+                        "item_id": self.ids[item[line]],
+                        "first_word": int(begin[line] - bounds[text[line]]) + first,
+                        "n_words": stop - first,
+                        "n_equal": n_equal,
+                    }
+        leaks: list[list[dict]] = [[] for _ in texts]
+        for of in sorted(best):
+            leaks[pairs[of] // len(self.ids)].append(best[of])
+        return leaks
 
 
 def find_leaks(

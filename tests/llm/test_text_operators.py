@@ -4,9 +4,11 @@ labels, over small rows made up for the tests."""
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -125,6 +127,37 @@ def test_short_benchmark_items_with_replaced_words_equal_brute_force():
     assert want[0] == [(0, 13, -15)] and found == want
 
 
+def test_benchmark_items_of_repeated_words_equal_brute_force():
+    rnd = random.Random(5)
+
+    def looping(size: int) -> list[str]:
+        words = [rnd.choice("abc") for _ in range(rnd.randint(1, 4))] * size
+        return [word if rnd.random() > 0.05 else "x" for word in words[:size]]
+
+    items, texts = [looping(rnd.randint(8, 25)) for _ in range(12)], [looping(rnd.randint(0, 50)) for _ in range(12)]
+    benchmark = decontaminate.Benchmark(list(range(12)), [" ".join(words).encode() for words in items], 10, 0.8)
+    found = [{leak["item_id"]: leak["n_equal"] for leak in leaks} for leaks in benchmark.leaks([" ".join(words).encode() for words in texts])]
+    for words, leaks in zip(texts, found, strict=True):
+        for number, item in enumerate(items):
+            most = 0
+            for shift in range(-len(item), len(words)):
+                equal = [words[at] == item[at - shift] for at in range(max(0, shift), min(len(words), shift + len(item)))]
+                sums = [0, *itertools.accumulate(equal)]
+                for i, j in itertools.combinations(range(len(sums)), 2):
+                    if 5 * (sums[j] - sums[i]) >= 4 * (j - i):
+                        most = max(most, sums[j] - sums[i])
+            assert leaks.get(number, 0) == (most if most >= 10 else 0)
+
+
+def test_a_long_text_of_one_word_is_searched_in_reasonable_time():
+    items = [b"0 " * 100, b"0 " * 90 + b"end " * 10, b"0 " * 100_000]
+    benchmark = decontaminate.Benchmark([1, 2, 3], items, 10, 0.8)
+    began = time.monotonic()
+    (found,) = benchmark.leaks([b"0 " * 100_000])
+    assert [(leak["first_word"], leak["n_equal"]) for leak in found] == [(0, 100), (0, 90), (0, 100_000)]
+    assert time.monotonic() - began < 30
+
+
 def test_near_duplicates_equal_all_pairs(docs, texts):
     found = by_id(near_dedup.near_duplicates(docs))
 
