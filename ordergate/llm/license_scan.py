@@ -4,8 +4,9 @@ The words of all licence templates form one generalised suffix automaton.  A
 text streams through it word by word; after each word the automaton holds the
 longest run of words ending there that some template contains.  Runs that
 cannot be extended are chained, template by template, into spans, and a span
-that covers most of its template gives the text that template's label.  Short
-phrases are templates too and count wherever their words stand consecutively.
+that covers most of its template, with the words that tell it from its kin,
+gives the text that template's label.  Short phrases are templates too and
+count wherever their words stand consecutively.
 
 The automaton is as large as the templates, which are fixed, and travels to
 the executors with the task.  Each text is read once, in one task, and no rows
@@ -26,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordergate.llm.common import id_and_bytes, read, word_bytes_table
+from ordergate.llm.license_texts import TEMPLATES, Notice
 
 #: Phrases that count at every place, with their labels.
 PHRASES = {
@@ -34,47 +36,6 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
-#: Public licence notices, by label.
-TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    (
-        "apache-2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at"
-        " http://www.apache.org/licenses/LICENSE-2.0",
-    ),
-    ("mit", "under the MIT License"),
-    (
-        "mit",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-        " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
-        " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
-        " Software, and to permit persons to whom the Software is furnished to do so",
-    ),
-    (
-        "bsd",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-        " the following conditions are met",
-    ),
-    (
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
-        " granted, provided that the above copyright notice and this permission notice appear in all copies",
-    ),
-    ("gpl-3.0", "licensed under the GNU General Public License, version 3"),
-    (
-        "gpl",
-        "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the"
-        " Free Software Foundation",
-    ),
-    ("lgpl", "under the terms of the GNU Lesser General Public License"),
-    ("mpl-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "licensed under CC BY-NC 4.0"),
-    ("cc-by-sa", "licensed under CC BY-SA 4.0"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
-    ("cc0", "has waived all copyright and related or neighboring rights to this work"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
-]
-
 _WORDS = word_bytes_table()
 
 
@@ -82,6 +43,12 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_WORDS).split()
 
 
+def places_of(phrase: list[bytes], words: list[bytes]) -> list[tuple[int, int]]:
+    """First word and the word after the last, wherever the phrase stands."""
+    ends = range(len(phrase), len(words) + 1)
+    return [(end - len(phrase), end) for end in ends if words[end - len(phrase) : end] == phrase]
+
+
 @dataclass
 class Automaton:
     """Generalised suffix automaton over word sequences.
@@ -147,13 +114,18 @@ class Scanner:
     """Templates and phrases, compiled once per task."""
 
     phrases: dict[str, str]
-    templates: list[tuple[str, str]]
+    templates: list[Notice]
     min_run: int
     max_gap: int
     min_cover: float
 
     def __post_init__(self) -> None:
-        self.words = [words_of(text.encode()) for _, text in self.templates]
+        self.words = [words_of(notice.text.encode()) for notice in self.templates]
+        #: By template: where each of its deciding phrases stands.
+        self.deciding = [
+            [places_of(words_of(phrase.encode()), words) for phrase in notice.deciding]
+            for notice, words in zip(self.templates, self.words, strict=True)
+        ]
         automaton = Automaton()
         phrases = [(words_of(phrase.encode()), label) for phrase, label in self.phrases.items()]
         for words in [*self.words, *(words for words, _ in phrases)]:
@@ -174,31 +146,44 @@ class Scanner:
                 self.phrase_ends.setdefault(state, []).extend(homes.get(above, []))
                 above = automaton.shorter[above]
         self.phrase_ends = {state: ends for state, ends in self.phrase_ends.items() if ends}
+        #: By state: the words with which a run goes on in some templates but ends in others.
+        self.partings = [{word for word in follow if self.parts(state, word)} for state, follow in enumerate(automaton.follow)]
+
+    def parts(self, state: int, word: bytes) -> bool:
+        """Whether some template holds a run of ``state``, but nowhere followed by ``word``."""
+        follow, shorter, size, places = (getattr(self.automaton, name) for name in ("follow", "shorter", "size", "places"))
+        while state > 0 and size[state] >= self.min_run:
+            if {template for template, _ in places[state]} - {template for template, _ in places[follow[state][word]]}:
+                return True
+            state = shorter[state]
+        return False
 
     def scan(self, text: bytes) -> dict:
         """The phrases and covered template spans of one text."""
         follow, shorter, size = self.automaton.follow, self.automaton.shorter, self.automaton.size
-        phrase_ends, start_of = self.phrase_ends, follow[0]
+        phrase_ends, partings, start_of = self.phrase_ends, self.partings, follow[0]
         words = words_of(text)
         found: list[tuple[int, str]] = []
-        runs: list[tuple[int, int, int]] = []
+        runs: list[tuple[int, int, int, bytes | None]] = []
         state = length = 0
         for at, word in enumerate(words):
             if not state:
                 state = start_of.get(word, 0)
                 length = 1 if state else 0
             elif (ahead := follow[state].get(word)) is not None:
+                if length >= self.min_run and word in partings[state]:
+                    runs.append((at, length, state, word))
                 state, length = ahead, length + 1
             else:
                 if length >= self.min_run:
-                    runs.append((at, length, state))
+                    runs.append((at, length, state, None))
                 while state >= 0 and word not in follow[state]:
                     state = shorter[state]
                 state, length = (follow[state][word], size[state] + 1) if state >= 0 else (0, 0)
             if state in phrase_ends:
                 found += [(at + 1 - n, label) for n, label in phrase_ends[state] if length >= n]
         if length >= self.min_run:
-            runs.append((len(words), length, state))
+            runs.append((len(words), length, state, None))
         starts = [start for start, _ in found]
         return {
             "n_words": len(words),
@@ -209,15 +194,20 @@ class Scanner:
             "spans": self.spans(runs) if runs else [],
         }
 
-    def spans(self, runs: list[tuple[int, int, int]]) -> list[dict]:
-        """Chain runs in the order of both text and template; keep the chains that cover enough of it."""
-        shorter, size, places = self.automaton.shorter, self.automaton.size, self.automaton.places
-        chains: dict[int, list[int]] = {}
-        done: list[tuple[int, list[int]]] = []
-        for end, length, state in runs:
+    def spans(self, runs: list[tuple[int, int, int, bytes | None]]) -> list[dict]:
+        """Chain runs in the order of both text and template; keep the chains that cover enough of it.
+
+        A run has its end, length and state, and the word with which it goes on in some templates."""
+        follow, shorter, size, places = (getattr(self.automaton, name) for name in ("follow", "shorter", "size", "places"))
+        chains: dict[int, list] = {}
+        done: list[tuple[int, list]] = []
+        for end, length, state, word in runs:
             pieces: dict[int, tuple[int, int]] = {}
             while state > 0 and length >= self.min_run:
+                going_on = {template for template, _ in places[follow[state][word]]} if word is not None else ()
                 for template, template_end in sorted(places[state]):
+                    if template in going_on:
+                        continue
                     known = chains.get(template)
                     ahead = known is not None and template_end - length >= known[2]
                     held = pieces.get(template)
@@ -227,18 +217,24 @@ class Scanner:
                 length = min(length, size[state])
             for template, (words, template_end) in pieces.items():
                 chain = chains.get(template)
+                decided = {
+                    number
+                    for number, stands in enumerate(self.deciding[template])
+                    if any(template_end - words <= first and last <= template_end for first, last in stands)
+                }
                 if chain and template_end > chain[2] and end - words - chain[1] <= self.max_gap:
                     new = min(words, end - chain[1], template_end - chain[2])
-                    chain[1:] = [end, template_end, chain[3] + new]
+                    chain[1:] = [end, template_end, chain[3] + new, chain[4] | decided]
                 else:
                     if chain:
                         done.append((template, chain))
-                    chains[template] = [end - words, end, template_end, words]
+                    chains[template] = [end - words, end, template_end, words, decided]
         done += chains.items()
         spans = []
-        for template, (first, end, _, covered) in done:
-            if (cover := covered / len(self.words[template])) >= self.min_cover:
-                spans.append({"label": self.templates[template][0], "first_word": first, "end_word": end, "cover": cover})
+        for template, (first, end, _, covered, decided) in done:
+            cover = covered / len(self.words[template])
+            if cover >= self.min_cover and len(decided) == len(self.deciding[template]):
+                spans.append({"label": self.templates[template].label, "first_word": first, "end_word": end, "cover": cover})
         return sorted(spans, key=lambda span: (span["first_word"], span["end_word"], span["label"]))
 
 
@@ -266,7 +262,7 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
     phrases: dict[str, str] | None = None,
-    templates: list[tuple[str, str]] | None = None,
+    templates: list[Notice] | None = None,
     min_run: int = 3,
     max_gap: int = 8,
     min_cover: float = 0.8,

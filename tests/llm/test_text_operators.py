@@ -23,6 +23,7 @@ from ordergate.llm import (
     doc_fingerprints,
     html_text,
     license_scan,
+    license_texts,
     line_dedup,
     near_dedup,
     repeated_text,
@@ -85,6 +86,34 @@ def test_licence_phrases_and_notices(spark):
     assert found[5].spans[0].label == "bsd" and 0.8 <= found[5].spans[0].cover < 1
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("licensed under the GNU General Public License, version 2", {"gpl-2.0"}),
+        ("licensed under the GNU General Public License, version 3 or later", {"gpl-3.0"}),
+        ("under the terms of the GNU Lesser General Public License", {"lgpl"}),
+        ("under the terms of the GNU General Public License", set()),
+        ("subject to the terms of the Mozilla Public License, v. 1.1", {"mpl"}),
+        ("subject to the terms of the Mozilla Public License, v. 2.0", {"mpl", "mpl-2.0"}),
+        ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", {"cc-by-nc"}),
+        ("licensed under a Creative Commons Attribution 4.0 International License", {"cc-by"}),
+        ("Licensed under CC BY-NC-SA 3.0.", {"cc-by-nc-sa"}),
+        ("Licensed under the Apache License, Version 1.1", set()),
+        ("released under the MIT license", {"mit"}),
+    ],
+)
+def test_version_and_variant_decide_the_licence(text, labels):
+    scanner = license_scan.Scanner(license_scan.PHRASES, license_texts.TEMPLATES, 3, 8, 0.8)
+    assert {span["label"] for span in scanner.scan(text.encode())["spans"]} == labels
+
+
+def test_every_licence_text_is_told_by_its_own_label():
+    scanner = license_scan.Scanner({}, license_texts.TEMPLATES, 3, 8, 0.8)
+    for notice in license_texts.TEMPLATES:
+        spans = scanner.scan(f"Made up for {notice.text} the test".encode())["spans"]
+        assert (notice.label, 1.0) in {(span["label"], span["cover"]) for span in spans}, notice.text
+
+
 def test_longest_runs_equal_brute_force():
     rnd = random.Random(2)
     templates = [[rnd.choice([b"a", b"b", b"c"]) for _ in range(12)] for _ in range(4)]
