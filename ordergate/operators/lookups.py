@@ -10,10 +10,12 @@ strategies are used, chosen per dimension:
 * **salted shuffle join** for a dimension that grows with the data (stored
   orders).  Keys holding a large share of the probe rows (one busy order may
   hold a third of a feed) are found first with a partially aggregated count
-  (at most ``max_hot_keys`` of them, the most frequent); each is split into
-  buckets of about ``rows_per_bucket`` rows, so the split grows with the
-  key, and only those keys' parent rows are replicated.  With no hot key the
-  join is a plain shuffle join.
+  and broadcast to both sides; each is split into buckets of about
+  ``rows_per_bucket`` rows, so the split grows with the key, and only those
+  keys' parent rows are replicated.  With no hot key the join is a plain
+  shuffle join.  Beyond ``max_hot_keys`` keys the less frequent ones stay
+  whole: each holds less than one in ``max_hot_keys`` of all rows, which is
+  no more than a shuffle partition's even share.
 
 Both keep the probe row when nothing matches, so a missing parent can be
 reported instead of dropped.  A NULL key never matches.
@@ -21,22 +23,24 @@ reported instead of dropped.  A NULL key never matches.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FOUND = "__found"
 SALT = "__salt"
 DIM_SALT = "__dim_salt"
+HOT_KEY = "__hot_key"
+BUCKETS = "__buckets"
 
 # A dimension of at most this many (narrow, projected) rows may be broadcast.
 BROADCAST_MAX_ROWS = 2_000_000
 # Salting parameters for joins to a dimension that grows with the data.
-MAX_HOT_KEYS = 1000
+MAX_HOT_KEYS = 100_000
 MIN_HOT_ROWS = 50_000
-# A hot key is split into one bucket per ``ROWS_PER_BUCKET`` of its rows,
-# at least two and at most ``MAX_SALT_BUCKETS``.
+# A hot key is split into one bucket per ``ROWS_PER_BUCKET`` of its rows, at
+# least two.
 ROWS_PER_BUCKET = 1_000_000
-MAX_SALT_BUCKETS = 65_536
 
 
 # Session settings that override the defaults above for one deployment.
@@ -98,8 +102,8 @@ def _project_dim(dim: DataFrame, key: str, columns: dict[str, str], found: str |
     return dim.select(*cols)
 
 
-def hot_keys(df: DataFrame, key: str, max_hot_keys: int | None = None, min_rows: int | None = None) -> list[tuple]:
-    """``(key, rows)`` for the keys of ``df`` holding at least ``min_rows``
+def hot_keys(df: DataFrame, key: str, max_hot_keys: int | None = None, min_rows: int | None = None) -> pa.Table:
+    """Key and ``rows`` of the keys of ``df`` holding at least ``min_rows``
     rows, most frequent first, at most ``max_hot_keys`` of them.
 
     The count per key is partially aggregated before its shuffle, so a hot key
@@ -112,15 +116,16 @@ def hot_keys(df: DataFrame, key: str, max_hot_keys: int | None = None, min_rows:
     counts = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("__rows"))
-        .where(F.col("__rows") >= min_rows)
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .where(F.col("rows") >= min_rows)
     )
-    return [(row[0], row[1]) for row in counts.orderBy(F.col("__rows").desc()).limit(max_hot_keys).collect()]
+    return counts.orderBy(F.col("rows").desc()).limit(max_hot_keys).toArrow()
 
 
-def salt_buckets_for(rows: int, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_SALT_BUCKETS) -> int:
-    """Buckets for a hot key: enough that each holds about ``rows_per_bucket``."""
-    return max(2, min(max_buckets, -(-rows // rows_per_bucket)))
+def with_buckets(df: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """``df`` with the number of buckets its ``key`` is split into: one, unless it is hot."""
+    joined = df.join(F.broadcast(hot), F.col(key) == F.col(HOT_KEY), "left").drop(HOT_KEY)
+    return joined.withColumn(BUCKETS, F.coalesce(BUCKETS, F.lit(1).cast("long")))
 
 
 def lookup(
@@ -162,26 +167,22 @@ def lookup(
         joined = df.join(F.broadcast(projected), F.col(on) == F.col(dim_key_col), "left")
     else:
         hot = hot_keys(df, on, max_hot_keys, min_hot_rows)
-        if not hot:
+        if not hot.num_rows:
             joined = df.join(projected, F.col(on) == F.col(dim_key_col), "left")
         else:
-            # Bucket count per hot key, as a map literal of at most
-            # ``max_hot_keys`` entries; every other key has one bucket.
             rows_per_bucket = setting(df, "rows_per_bucket", rows_per_bucket)
-            pairs = []
-            for key, rows in hot:
-                pairs += [F.lit(key), F.lit(salt_buckets_for(rows, rows_per_bucket))]
-            buckets = F.create_map(*pairs)
-            salt_cols = salt_by or df.columns
-            probe_buckets = F.coalesce(F.element_at(buckets, F.col(on)), F.lit(1))
-            salted = df.withColumn(SALT, F.pmod(F.xxhash64(*salt_cols), probe_buckets.cast("long")))
+            split = df.sparkSession.createDataFrame(hot).select(
+                F.col(on).alias(HOT_KEY),
+                F.greatest(F.lit(2), F.ceil(F.col("rows") / rows_per_bucket)).cast("long").alias(BUCKETS),
+            )
+            bucket = F.pmod(F.xxhash64(*(salt_by or df.columns)), F.col(BUCKETS))
+            salted = with_buckets(df, on, split).withColumn(SALT, bucket).drop(BUCKETS)
             # Parents of hot keys are replicated once per bucket; all others once.
-            dim_buckets = F.coalesce(F.element_at(buckets, F.col(dim_key_col)), F.lit(1))
-            replicated = projected.withColumn(
-                DIM_SALT, F.explode(F.sequence(F.lit(0).cast("long"), (dim_buckets - 1).cast("long")))
+            replicated = with_buckets(projected, dim_key_col, split).withColumn(
+                DIM_SALT, F.explode(F.sequence(F.lit(0).cast("long"), F.col(BUCKETS) - 1))
             )
             joined = salted.join(
-                replicated,
+                replicated.drop(BUCKETS),
                 (F.col(on) == F.col(dim_key_col)) & (F.col(SALT) == F.col(DIM_SALT)),
                 "left",
             ).drop(DIM_SALT, SALT)

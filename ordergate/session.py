@@ -19,10 +19,9 @@ def scale_settings(
     target_partition: int = 256 * MB,
     max_partition_bytes: int = 256 * MB,
     min_partitions: int = 8,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Settings for a job reading about ``input_bytes`` of Parquet."""
-    partitions = max(min_partitions, min(max_partitions, -(-input_bytes // target_partition)))
+    partitions = max(min_partitions, -(-input_bytes // target_partition))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

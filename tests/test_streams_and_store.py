@@ -138,16 +138,27 @@ def test_salted_lookup_equals_plain_join(spark):
     assert sorted(salted.select("change_id", "order_id", "v", "found").collect()) == sorted(
         plain.select("change_id", "order_id", "v", "found").collect()
     )
-    assert lookups.hot_keys(df, "order_id", max_hot_keys=4, min_rows=10) == [(1, 300)]
+    assert lookups.hot_keys(df, "order_id", max_hot_keys=4, min_rows=10).to_pylist() == [{"order_id": 1, "rows": 300}]
     spark.conf.set("ordergate.lookup.minHotRows", "1000")
     try:
-        assert lookups.hot_keys(df, "order_id") == []
+        assert lookups.hot_keys(df, "order_id").num_rows == 0
     finally:
         spark.conf.unset("ordergate.lookup.minHotRows")
-    assert lookups.salt_buckets_for(300, 40) == 8 and lookups.salt_buckets_for(5, 40) == 2
-    # The hot key's rows spread over its 8 buckets.
-    spread = df.where("order_id = 1").select(F.pmod(F.xxhash64("change_id"), F.lit(8)).alias("b")).distinct().count()
-    assert spread == 8
+
+
+@pytest.mark.parametrize("max_hot_keys", [3, 5000])
+def test_many_hot_keys_equal_a_plain_join(spark, max_hot_keys):
+    # Each of 2,000 keys counts as hot, with more or fewer of them split than there are.
+    df = spark.range(20_000).select(F.col("id").alias("change_id"), (F.col("id") % 2000).alias("order_id"))
+    dim = spark.range(0, 4000, 2).select(F.col("id").alias("order_id"), (F.col("id") * 3).alias("v"))
+    found = lookups.lookup(
+        df, dim, "order_id", "order_id", {"v": "v"}, "found", broadcast=False,
+        min_hot_rows=5, max_hot_keys=max_hot_keys, rows_per_bucket=3,
+    )
+    wrong = F.col("found") != (F.col("order_id") % 2 == 0)
+    wrong |= ~F.col("v").eqNullSafe(F.when(F.col("order_id") % 2 == 0, F.col("order_id") * 3))
+    assert found.count() == 20_000 and found.where(wrong).count() == 0
+    assert found.select("change_id").distinct().count() == 20_000
 
 
 def _plan(df) -> str:
